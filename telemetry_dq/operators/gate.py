@@ -15,6 +15,9 @@ from telemetry_dq.functions.params import d, i, not_blank, present, s
 from telemetry_dq.operators.consent import is_custom
 from telemetry_dq.sources.tables import EVENT_KEY_COLUMNS, bounded_broadcast
 
+# Row identity of the per-event gate outputs that hold one event name only.
+GATED_ROW_COLUMNS = ["event_date", "event_timestamp", "user_pseudo_id", "received_at"]
+
 CLAIM_REQUIRED = ["user_id", "claim_id", "claim_type"]
 PAYMENT_REQUIRED = ["user_id", "transaction_id", "amount", "currency", "payment_method"]
 
@@ -94,7 +97,7 @@ def gate_claims(with_state: DataFrame) -> DataFrame:
     """Claim submissions: required identifiers, document flag rendering, then consent."""
     rows = with_state.where(F.col("event_name") == "claim_submitted")
     reason = claim_reason(F.col("consent_state"))
-    return rows.select(*EVENT_KEY_COLUMNS, s("claim_id").alias("claim_id"),
+    return rows.select(*GATED_ROW_COLUMNS, s("claim_id").alias("claim_id"),
                        render_has_documents().alias("has_documents"),
                        reason.isNull().alias("accepted"), reason.alias("reject_reason"))
 
@@ -104,7 +107,7 @@ def gate_payments(with_state: DataFrame) -> DataFrame:
     rows = with_state.where(F.col("event_name") == "payment_completed")
     reason = payment_reason(F.col("consent_state"))
     claim = s("claim_id")
-    return rows.select(*EVENT_KEY_COLUMNS, s("transaction_id").alias("transaction_id"),
+    return rows.select(*GATED_ROW_COLUMNS, s("transaction_id").alias("transaction_id"),
                        F.when(not_blank(claim), claim).otherwise(F.lit("")).alias("claim_id"),
                        reason.isNull().alias("accepted"), reason.alias("reject_reason"))
 
