@@ -319,8 +319,9 @@ def event_validity(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_catalog_run(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """All sixteen quality rules in one run, written partitioned by event_date."""
     path = table or table_path(spark, data_dir, "rule_results")
-    results = rules.evaluate_rules(_events(spark, data_dir))
-    write_partitions(results, path, "event_date")
+    # Rule results are small aggregates; one task per date keeps one file per partition.
+    results = cut_lineage(rules.evaluate_rules(_events(spark, data_dir)), "rule_results")
+    write_partitions(results.repartition("event_date"), path, "event_date")
     dates = results.select("event_date").distinct()
     back = spark.read.option("basePath", path).parquet(path)
     return back.join(dates, "event_date", "left_semi").select(*[c for c, _ in ALERT_COLUMNS])
