@@ -168,7 +168,8 @@ def consent_gate_stream(stream: DataFrame, records: DataFrame) -> DataFrame:
     from consent events update the device's state in event-time order within each batch. A
     decision is not retracted when a consent event arrives after the events it would cover.
     """
-    history = (records.where(F.col("user_pseudo_id").isNotNull())
+    history = (records.where(F.col("user_pseudo_id").isNotNull() & F.col("changed_at").isNotNull()
+                             & F.col("consent_analytics").isNotNull())
                .select("user_pseudo_id", F.struct(
                    micros(F.col("changed_at")).alias("t"),
                    (F.col("consent_analytics") == "denied").alias("d"),
