@@ -9,6 +9,7 @@ import duckdb
 import pytest
 
 from telemetry_dq.plans import jobs
+from telemetry_dq.streaming import jobs as stream_jobs
 from telemetry_dq.plans.expected import expected_sql
 from tests.conftest import as_multiset, data_root
 
@@ -56,6 +57,7 @@ def test_job_matches_sql(spark, name, folder):
     if not os.path.isdir(path):
         path = os.path.join(os.path.dirname(data_root()), folder)
     cols_d, rows_d = duck_rows(path, expected_sql()[name])
-    cols_s, rows_s = spark_rows(getattr(jobs, name)(spark, path))
+    job = getattr(jobs, name, None) or getattr(stream_jobs, name)
+    cols_s, rows_s = spark_rows(job(spark, path))
     assert cols_s == cols_d
     assert as_multiset(rows_s) == as_multiset(rows_d)
