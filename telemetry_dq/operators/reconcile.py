@@ -20,21 +20,23 @@ def _earliest(rows: DataFrame, key: str, payload: list[Column]) -> DataFrame:
     platform (NULL first), with ``event_count`` = rows of the key.
 
     A ``min`` over an ordered struct is a partial aggregate, so copies of one key are
-    combined in every task before the shuffle.
+    combined in every task before the shuffle. The struct is projected first, so only the
+    few output fields (not the parameter bag) travel through the aggregation.
     """
     order = F.struct(F.col("event_timestamp").alias("o1"), F.col("received_at").alias("o2"),
                      F.col("user_pseudo_id").isNotNull().alias("o3"),
                      F.col("user_pseudo_id").alias("o4"),
                      F.col("platform").isNotNull().alias("o5"), F.col("platform").alias("o6"),
                      *payload)
-    return rows.groupBy(key).agg(F.min(order).alias("_r"),
-                                 F.count(F.lit(1)).alias("event_count"))
+    return (rows.select(key, order.alias("_o"))
+            .groupBy(key).agg(F.min("_o").alias("_r"), F.count(F.lit(1)).alias("event_count")))
 
 
 def payment_facts(ev: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """One row per transaction from payment_completed after legacy renames; earliest event."""
-    clean = migrate_params(canonicalize_events(ev, taxonomy))
-    rows = (clean.where(F.col("event_name") == "payment_completed")
+    # Key renames never change the name, so they run only on the rows that are kept.
+    named = canonicalize_events(ev, taxonomy).where(F.col("event_name") == "payment_completed")
+    rows = (migrate_params(named)
             .withColumn("transaction_id", s("transaction_id"))
             .where(not_blank(F.col("transaction_id"))))
     payload = [F.col("event_date").alias("event_date"), s("user_id").alias("user_id"),
@@ -49,8 +51,8 @@ def payment_facts(ev: DataFrame, taxonomy: DataFrame) -> DataFrame:
 
 def claim_facts(ev: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """One row per claim_id from claim submissions after legacy renames; earliest event."""
-    clean = migrate_params(canonicalize_events(ev, taxonomy))
-    rows = (clean.where(F.col("event_name") == "claim_submitted")
+    named = canonicalize_events(ev, taxonomy).where(F.col("event_name") == "claim_submitted")
+    rows = (migrate_params(named)
             .withColumn("claim_id", s("claim_id"))
             .where(not_blank(F.col("claim_id"))))
     payload = [F.col("event_date").alias("event_date"), s("user_id").alias("user_id"),

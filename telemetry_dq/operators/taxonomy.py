@@ -50,18 +50,35 @@ def migrate_params(ev: DataFrame, renames: dict[str, str] | None = None,
 
     When the row already carries the new key, the old-key entries are dropped and the
     existing entries win; otherwise old-key entries take the new key in place. Idempotent.
+
+    The renames must be disjoint (no new key is another rename's old key), so all of them are
+    applied in one expression over the original bag: a filter that drops superseded old-key
+    entries, then a transform that renames the rest. The bag is read as a plain column, so
+    the expression stays small even when later filters are pushed through it.
     """
-    renames = renames or C.PARAM_RENAMES
+    renames = dict(renames or C.PARAM_RENAMES)
+    if set(renames) & set(renames.values()):
+        raise ValueError("parameter renames must be disjoint")
     col = F.col(bag)
-    for old, new in renames.items():
-        has_new = F.exists(col, lambda p: p["key"] == F.lit(new))
-        dropped = F.filter(col, lambda p: ~F.coalesce(p["key"] == F.lit(old), F.lit(False)))
-        renamed = F.transform(col, lambda p: F.when(p["key"] == F.lit(old),
-                                                    F.struct(F.lit(new).alias("key"),
-                                                             p["value"].alias("value")))
-                              .otherwise(p))
-        col = F.when(has_new, dropped).otherwise(renamed)
-    return ev.withColumn(bag, col)
+    def carries(key):
+        return F.coalesce(F.exists(col, lambda p: p["key"] == F.lit(key)), F.lit(False))
+
+    has_new = {old: carries(new) for old, new in renames.items()}
+
+    def superseded(p):
+        out = F.lit(False)
+        for old in renames:
+            out = out | (F.coalesce(p["key"] == F.lit(old), F.lit(False)) & has_new[old])
+        return out
+
+    def rename(p):
+        key = p["key"]
+        for old, new in renames.items():
+            key = F.when(p["key"] == F.lit(old), F.lit(new)).otherwise(key)
+        return F.struct(key.alias("key"), p["value"].alias("value"))
+
+    migrated = F.transform(F.filter(col, lambda p: ~superseded(p)), rename)
+    return ev.withColumn(bag, migrated)
 
 
 def _contract_arrays(contracts: DataFrame) -> DataFrame:
@@ -72,9 +89,19 @@ def _contract_arrays(contracts: DataFrame) -> DataFrame:
             .groupBy("event_name").agg(F.collect_list(rule).alias("rules")))
 
 
-def _violations(c: Column) -> Column:
-    """Violation kinds of one contract rule ``c`` against the row's parameter bag."""
+def _with_entry(c: Column) -> Column:
+    """Pair one contract rule with the value of the row's first entry of its key.
+
+    Done once per rule, so the lookup is not repeated for every violation test (expressions
+    inside array lambdas are not shared).
+    """
     e = F.get(F.filter(F.col("event_params"), lambda p: p["key"] == c["param_key"]), 0)["value"]
+    return F.struct(c.alias("c"), e.alias("e"))
+
+
+def _violations(x: Column) -> Column:
+    """Violation kinds of one (contract rule, entry value) pair."""
+    c, e = x["c"], x["e"]
     is_present = F.coalesce((e["string_value"].isNotNull() & (e["string_value"] != F.lit("")))
                             | e["int_value"].isNotNull() | e["double_value"].isNotNull(),
                             F.lit(False))
@@ -113,7 +140,8 @@ def validate_params(ev: DataFrame, contracts: DataFrame) -> DataFrame:
             .join(star, F.col("_star_key") == star["_star_name"], "left"))
     empty = F.array().cast(own.schema["_own"].dataType)
     rules = F.concat(F.coalesce(F.col("_own"), empty), F.coalesce(F.col("_star"), empty))
-    contract_hits = F.flatten(F.transform(rules, _violations))
+    paired = F.transform(rules, _with_entry)
+    contract_hits = F.flatten(F.transform(F.col("_paired"), _violations))
     currency_bad = (present("currency")
                     & ~F.coalesce(s("currency").rlike("^[A-Z]{3}$")
                                   & (F.length(s("currency")) == 3), F.lit(False)))
@@ -126,7 +154,8 @@ def validate_params(ev: DataFrame, contracts: DataFrame) -> DataFrame:
     no_hits = F.array().cast("array<struct<param_key:string,kind:string>>")
     hits = F.concat(contract_hits, F.coalesce(currency_hit, no_hits),
                     F.coalesce(key_hits, no_hits))
-    return (rows.select("event_name", F.explode(hits).alias("_h"))
+    return (rows.withColumn("_paired", paired)
+            .select("event_name", F.explode(hits).alias("_h"))
             .groupBy("event_name", F.col("_h.param_key").alias("param_key"),
                      F.col("_h.kind").alias("kind"))
             .agg(F.count(F.lit(1)).alias("violations")))
