@@ -15,12 +15,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telemetry_dq.functions import catalog as C
 from telemetry_dq.functions.grading import pct, strict_grade, to_alerts
 from telemetry_dq.functions.params import blank, d, i, not_blank, s
+from telemetry_dq.operators.ordering import previous_in_key
 
 GROUP = ["event_date", "platform", "event_name"]
 
@@ -196,12 +197,14 @@ def duplicate_gaps(ev: DataFrame, race_seconds: float = 1.0,
                    tap_seconds: float = 30.0) -> DataFrame:
     """Classify each repeated conversion by the time since the previous copy of its key.
 
-    < 1 s callback race; 1-30 s double tap; > 30 s retry or screen recreation.
+    < 1 s callback race; 1-30 s double tap; > 30 s retry or screen recreation. The previous
+    copy is found per time bucket with a carry-in, so a key with very many copies is not
+    ordered in a single task.
     """
     rows = conversion_keys(ev).select(*GROUP, "event_timestamp", "received_at", "business_key")
-    w = Window.partitionBy("event_name", "business_key").orderBy("event_timestamp", "received_at")
-    gaps = (rows.withColumn("_prev", F.lag("event_timestamp").over(w))
-            .where(F.col("_prev").isNotNull())
+    ordered = previous_in_key(rows, ["event_name", "business_key"],
+                              ["event_timestamp", "received_at"], prev_col="_prev")
+    gaps = (ordered.where(F.col("_prev").isNotNull())
             .withColumn("_gap", (F.col("event_timestamp") - F.col("_prev")) / F.lit(1e6)))
     cls = (F.when(F.col("_gap") < race_seconds, "callback_race")
            .when(F.col("_gap") <= tap_seconds, "double_tap")

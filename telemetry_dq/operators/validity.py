@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from telemetry_dq.functions.grading import pct, strict_grade, to_alerts
 from telemetry_dq.functions.params import micros, not_blank, s
 from telemetry_dq.operators.gate import missing_required
+from telemetry_dq.operators.ordering import previous_in_key
 from telemetry_dq.sources.tables import EVENT_KEY_COLUMNS
 
 VALIDITY_COLUMNS = EVENT_KEY_COLUMNS + ["business_key", "required_ok", "timing_ok", "user_ok",
@@ -31,14 +32,21 @@ def event_validity(with_state: DataFrame, contracts: DataFrame, payment_timing:
                                                  F.col("claim_id").alias("_vk"), "verdict")))
     j = rows.join(verdicts, (name == F.col("_vn")) & (F.col("business_key") == F.col("_vk")),
                   "left")
-    w = (Window.partitionBy("event_name", "business_key", "user_pseudo_id", "_session")
-         .orderBy("event_timestamp", "received_at"))
     keyed = not_blank(F.col("business_key"))
-    out = (j.withColumn("_rn", F.when(keyed, F.row_number().over(w)))
+    # Blank keys always pass; keyed rows are ordered per (event, key, device, session) with
+    # the bucketed lookup, so copies of one key never sit in a single task.
+    blank_rows = (j.where(~keyed | F.col("business_key").isNull())
+                  .withColumn("_first", F.lit(True)))
+    keyed_rows = previous_in_key(j.where(keyed),
+                                 ["event_name", "business_key", "user_pseudo_id", "_session"],
+                                 ["event_timestamp", "received_at"], first_col="_first"
+                                 ).drop("prev_ts")
+    j = keyed_rows.unionByName(blank_rows)
+    out = (j
            .withColumn("required_ok", F.coalesce(F.col("missing_count") == 0, F.lit(True)))
            .withColumn("timing_ok", keyed & F.coalesce(F.col("verdict") == "ok", F.lit(False)))
            .withColumn("consent_ok", F.col("consent_state") == "granted")
-           .withColumn("unique_ok", ~keyed | (F.col("_rn") == 1)))
+           .withColumn("unique_ok", ~keyed | F.col("_first")))
     out = out.withColumn("valid", F.col("required_ok") & F.col("timing_ok") & F.col("user_ok")
                          & F.col("consent_ok") & F.col("unique_ok"))
     return out.select(*VALIDITY_COLUMNS)

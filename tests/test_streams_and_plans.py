@@ -168,3 +168,20 @@ def test_batch_plans_push_filters_and_avoid_python(spark, sf001):
     plan = _plan(checks.null_identifiers(ev))
     assert "PushedFilters: [IsNotNull(event_date), GreaterThanOrEqual(event_date,2025-09-29)" in plan
     assert "ReadSchema: struct<event_date:date,event_name:string,platform:string,app_info" in plan
+
+
+def test_bucketed_previous_matches_plain_lag(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    from telemetry_dq.operators.ordering import previous_in_key
+    rnd = random.Random(7)
+    rows = [(rnd.choice(["k1", "k1", "k1", "k2", None]), BASE_US + rnd.randrange(0, 50) * rnd.choice([1, 40_000_000]),
+             rnd.randrange(0, 3)) for _ in range(300)]
+    df = spark.createDataFrame(rows, "k string, event_timestamp bigint, tie int").dropDuplicates()
+    got = previous_in_key(df, ["k"], ["event_timestamp", "tie"], bucket_micros=60_000_000)
+    w = Window.partitionBy("k").orderBy("event_timestamp", "tie")
+    expect = (df.withColumn("prev_ts", F.lag("event_timestamp").over(w))
+              .withColumn("is_first", F.row_number().over(w) == 1))
+    cols = ["k", "event_timestamp", "tie", "prev_ts", "is_first"]
+    assert sorted(map(tuple, got.select(*cols).collect()), key=repr) == \
+        sorted(map(tuple, expect.select(*cols).collect()), key=repr)
