@@ -248,3 +248,30 @@ def test_amount_rule_reads_double_slot_only(spark):
     assert [r["a"] for r in got] == [10.0, None, None, None]
     out = rules.rule_by_id(events_df(spark, rows), "C-04").collect()[0]
     assert out["anomaly_count"] == 3
+
+
+def test_approximate_quantiles_within_rank_tolerance(spark, sf001):
+    import math
+    from telemetry_dq.sources.tables import read_events
+    att = funnel.claim_attempts(read_events(spark, sf001), AS_OF)
+    approx = {(r["platform"], r["claim_type"]): r for r in funnel.time_to_submit_approx(att).collect()}
+    timed = (att.where(F.col("did_start") & F.col("ts_started").isNotNull() & F.col("ts_submitted").isNotNull())
+             .select("platform", "claim_type",
+                     ((F.col("ts_submitted") - F.col("ts_started")) / F.lit(60_000_000.0)).alias("m"))
+             .collect())
+    groups = {}
+    for r in timed:
+        groups.setdefault((r["platform"], r["claim_type"]), []).append(r["m"])
+    assert approx and any(v["n_timed"] for v in approx.values())
+    for key, row in approx.items():
+        values = sorted(groups.get(key, []))
+        assert row["n_timed"] == len(values)
+        for q, col in ((0.25, "p25_minutes"), (0.5, "p50_minutes"), (0.9, "p90_minutes")):
+            if not values:
+                assert row[col] is None
+                continue
+            n = len(values)
+            target, slack = math.ceil(q * n), max(1, 0.01 * n)
+            allowed = {math.copysign(math.floor(abs(v) * 10 + 0.5) / 10, v)
+                       for rank, v in enumerate(values, start=1) if abs(rank - target) <= slack}
+            assert row[col] in allowed
