@@ -93,33 +93,36 @@ RULES = [
 RULES_BY_ID = {r.rule_id: r for r in RULES}
 
 
-def _unique_keyed(ev: DataFrame, rule: Rule) -> DataFrame:
+def _key_string(rule: Rule) -> Column:
+    """The rule's key as one string (NULL when any part is NULL or blank).
+
+    Single-part keys keep their exact value; composite keys are JSON-encoded, which keeps
+    distinct keys distinct.
+    """
     parts = rule.key()
-    cond = rule.applies()
+    ok = F.lit(True)
     for p in parts:
-        cond = cond & p.isNotNull() & (p.cast("string") != F.lit(""))
-    keyed = ev.where(cond).select(*GROUP, "event_timestamp", "received_at",
-                                  F.struct(*[p.alias(f"k{n}") for n, p in enumerate(parts)])
-                                  .alias("_key"))
-    return keyed
+        ok = ok & p.isNotNull() & (p.cast("string") != F.lit(""))
+    value = parts[0] if len(parts) == 1 else F.to_json(
+        F.struct(*[p.alias(f"k{n}") for n, p in enumerate(parts)]))
+    return F.when(rule.applies() & ok, value.cast("string"))
+
 
+def unique_firsts(keyed: DataFrame) -> DataFrame:
+    """Per rule and group: how many keys have their first row there.
 
-def unique_repeats(ev: DataFrame, rule: Rule) -> DataFrame:
-    """Per group: keyed rows and repeats (every row after the first of its key, ordered by
-    event_timestamp, received_at, then platform with NULL first)."""
-    keyed = _unique_keyed(ev, rule)
+    The first row of a key is the smallest (event_timestamp, received_at, platform with
+    NULL first); it is found with a partial ``min`` aggregate per (rule, key).
+    """
     order = F.struct("event_timestamp", "received_at",
                      F.col("platform").isNotNull().alias("_p"), "platform", "event_date",
                      "event_name")
-    firsts = (keyed.groupBy("_key").agg(F.min(order).alias("_f"))
-              .select(F.col("_f.event_date").alias("event_date"),
-                      F.col("_f.platform").alias("platform"),
-                      F.col("_f.event_name").alias("event_name"))
-              .groupBy(*GROUP).agg(F.count(F.lit(1)).alias("_firsts")))
-    rows = keyed.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("_keyed"))
-    j = rows.join(firsts, [rows[c].eqNullSafe(firsts[c]) for c in GROUP], "left")
-    return j.select(*[rows[c] for c in GROUP],
-                    (F.col("_keyed") - F.coalesce(F.col("_firsts"), F.lit(0))).alias("repeats"))
+    return (keyed.select("check_id", "_key", order.alias("_o"))
+            .groupBy("check_id", "_key").agg(F.min("_o").alias("_f"))
+            .select("check_id", F.col("_f.event_date").alias("event_date"),
+                    F.col("_f.platform").alias("platform"),
+                    F.col("_f.event_name").alias("event_name"))
+            .groupBy("check_id", *GROUP).agg(F.count(F.lit(1)).alias("_firsts")))
 
 
 def _grade(df: DataFrame, rule_col: str = "check_id") -> DataFrame:
@@ -139,35 +142,47 @@ def _grade(df: DataFrame, rule_col: str = "check_id") -> DataFrame:
 
 
 def evaluate_rules(ev: DataFrame, rules: list[Rule] | None = None) -> DataFrame:
-    """Grade each rule per date, platform and event; OK rows included."""
+    """Grade each rule per date, platform and event; OK rows included.
+
+    One projection of the scan feeds two branches: a single aggregate with the row count,
+    one failure counter per row rule and one keyed-row counter per uniqueness rule; and, for
+    the uniqueness rules, one entry per applicable (rule, key) for the first-row search.
+    """
     rules = list(rules or RULES)
     row_rules = [r for r in rules if r.fails is not None]
     uniq_rules = [r for r in rules if r.key is not None]
     applies_any = F.lit(False)
     for r in rules:
         applies_any = applies_any | r.applies()
-    scan = ev.where(applies_any)
+    flags = [(r.applies() & r.fails()).alias(f"_f{n}") for n, r in enumerate(row_rules)]
+    keys = [_key_string(r).alias(f"_k{n}") for n, r in enumerate(uniq_rules)]
+    proj = ev.where(applies_any).select(*GROUP, "event_timestamp", "received_at", *flags, *keys)
     aggs = [F.count(F.lit(1)).alias("total")]
-    aggs += [F.count_if(r.applies() & r.fails()).alias(f"_f{n}") for n, r in enumerate(row_rules)]
-    totals = scan.groupBy(*GROUP).agg(*aggs)
-    parts = []
-    if row_rules:
-        entries = F.array(*[F.struct(F.lit(r.rule_id).alias("check_id"),
-                                     r.applies().alias("_applies"),
-                                     F.col(f"_f{n}").alias("anomaly_count"))
-                            for n, r in enumerate(row_rules)])
-        parts.append(totals.select(*GROUP, "total", F.inline(entries))
-                     .where(F.col("_applies")).drop("_applies"))
-    for r in uniq_rules:
-        rep = unique_repeats(scan, r)
-        t = totals.where(r.applies()).select(*GROUP, "total")
-        j = t.join(rep, [t[c].eqNullSafe(rep[c]) for c in GROUP], "left")
-        parts.append(j.select(*[t[c] for c in GROUP], "total",
-                              F.lit(r.rule_id).alias("check_id"),
-                              F.coalesce(F.col("repeats"), F.lit(0)).alias("anomaly_count")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    aggs += [F.count_if(f"_f{n}").alias(f"_f{n}") for n in range(len(row_rules))]
+    aggs += [F.count(f"_k{n}").alias(f"_k{n}") for n in range(len(uniq_rules))]
+    totals = proj.groupBy(*GROUP).agg(*aggs)
+    entries = [F.struct(F.lit(r.rule_id).alias("check_id"), r.applies().alias("_applies"),
+                        F.col(f"_f{n}").alias("anomaly_count"),
+                        F.lit(0).cast("bigint").alias("_keyed"))
+               for n, r in enumerate(row_rules)]
+    entries += [F.struct(F.lit(r.rule_id).alias("check_id"), r.applies().alias("_applies"),
+                         F.lit(0).cast("bigint").alias("anomaly_count"),
+                         F.col(f"_k{n}").alias("_keyed"))
+                for n, r in enumerate(uniq_rules)]
+    out = (totals.select(*GROUP, "total", F.inline(F.array(*entries)))
+           .where(F.col("_applies")).drop("_applies"))
+    if uniq_rules:
+        keyed = (proj.select(*GROUP, "event_timestamp", "received_at", F.explode(F.array(*[
+                    F.struct(F.lit(r.rule_id).alias("check_id"), F.col(f"_k{n}").alias("_key"))
+                    for n, r in enumerate(uniq_rules)])).alias("_e"))
+                 .select(*GROUP, "event_timestamp", "received_at", "_e.check_id", "_e._key")
+                 .where(F.col("_key").isNotNull()))
+        firsts = unique_firsts(keyed)
+        cond = [out["check_id"] == firsts["check_id"]] + [out[c].eqNullSafe(firsts[c]) for c in GROUP]
+        out = (out.join(firsts, cond, "left")
+               .select(out["check_id"], *[out[c] for c in GROUP], "total",
+                       (out["anomaly_count"] + out["_keyed"]
+                        - F.coalesce(F.col("_firsts"), F.lit(0))).alias("anomaly_count")))
     return to_alerts(_grade(out))
 
 
