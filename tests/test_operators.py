@@ -275,3 +275,37 @@ def test_approximate_quantiles_within_rank_tolerance(spark, sf001):
             allowed = {math.copysign(math.floor(abs(v) * 10 + 0.5) / 10, v)
                        for rank, v in enumerate(values, start=1) if abs(rank - target) <= slack}
             assert row[col] in allowed
+
+
+def test_timeliness_rules_grade_late_and_skewed_clocks(spark):
+    from telemetry_dq.operators import validity
+    hour = 3_600_000_000
+    t = day_us(D1, 0)
+    rows = [event("search_performed", t, received_delay_us=1_000_000),
+            event("search_performed", t + 1, received_delay_us=2 * hour),
+            event("search_performed", t + 2, received_delay_us=30 * hour),
+            event("search_performed", t + 3, received_delay_us=-10 * 60_000_000)]
+    got = {r["check_id"]: r for r in validity.timeliness_rules(events_df(spark, rows)).collect()}
+    assert (got["T-01"]["anomaly_count"], got["T-01"]["alert_status"]) == (2, "WARNING")
+    assert (got["T-02"]["anomaly_count"], got["T-02"]["alert_status"]) == (1, "WARNING")
+    assert (got["T-03"]["anomaly_count"], got["T-03"]["alert_status"]) == (1, "WARNING")
+    assert (got["T-04"]["anomaly_count"], got["T-04"]["alert_status"]) == (0, "OK")
+    assert all(r["total"] == 4 for r in got.values())
+
+
+def test_consistency_rules(spark):
+    from telemetry_dq.operators import validity
+    t = day_us(D1, 100)
+    rows = [event("payment_completed", t, params=[("transaction_id", "T1"), ("amount", 5.0), ("currency", "EUR")]),
+            event("payment_completed", t + 5, params=[("transaction_id", "T1"), ("amount", 6.0), ("currency", "EUR")]),
+            event("payment_completed", t + 9, params=[("transaction_id", "T2"), ("amount", 5.0), ("currency", "EUR")]),
+            event("screen_view", t, device="d2", params=[("session_id", str(t // 1_000_000 + 60))]),
+            event("screen_view", t, device="d3", platform="IOS"),
+            event("screen_view", t, device="d3", platform="android")]
+    got = validity.consistency_rules(events_df(spark, rows)).collect()
+    cs1 = [r for r in got if r["check_id"] == "CS-01"]
+    assert sum(r["anomaly_count"] for r in cs1) == 2 and sum(r["total"] for r in cs1) == 3
+    cs2 = [r for r in got if r["check_id"] == "CS-02"]
+    assert sum(r["anomaly_count"] for r in cs2) == 1
+    cs3 = [r for r in got if r["check_id"] == "CS-03"]
+    assert sum(r["anomaly_count"] for r in cs3) == 2
