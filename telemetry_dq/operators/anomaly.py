@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from telemetry_dq.functions import catalog as C
-from telemetry_dq.functions.grading import day_window, in_days, priority_rank, round_half_away
+from telemetry_dq.functions.grading import day_window, priority_rank, round_half_away
+from telemetry_dq.operators.scan import scan_events
 
 SERIES = ["platform", "event_name"]
 
@@ -22,7 +23,7 @@ SERIES = ["platform", "event_name"]
 def daily_volume(ev: DataFrame, as_of=C.DEFAULT_AS_OF, days: int = 37,
                  excluded=tuple(C.VOLUME_EXCLUDED_EVENTS)) -> DataFrame:
     """Rows per date, platform (as stored) and event over D-37..D-1; empty days have no row."""
-    return (ev.where(in_days(as_of, days) & ~F.col("event_name").isin(list(excluded)))
+    return (scan_events(ev, as_of, days, exclude=excluded)
             .groupBy("event_date", "platform", "event_name")
             .agg(F.count(F.lit(1)).alias("daily_count")))
 

@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telemetry_dq.functions import catalog as C
-from telemetry_dq.functions.grading import in_days, pct, round_half_away
+from telemetry_dq.functions.grading import pct, round_half_away
 from telemetry_dq.functions.params import app_version, i, s
+from telemetry_dq.operators.scan import scan_events
 
 ATTEMPT_BUCKET_MICROS = 1_800_000_000
 
@@ -45,8 +46,7 @@ def attempt_key(bucket_micros: int = ATTEMPT_BUCKET_MICROS) -> Column:
 def claim_attempts(ev: DataFrame, as_of=C.DEFAULT_AS_OF, days: int = 30,
                    events=tuple(C.FUNNEL_EVENTS)) -> DataFrame:
     """One row per claim attempt with stage flags and first start and submit times."""
-    rows = (ev.where(in_days(as_of, days) & F.col("event_name").isin(list(events))
-                     & s("user_id").isNotNull()))
+    rows = scan_events(ev, as_of, days, include=events).where(s("user_id").isNotNull())
     rows = exclude_versions(rows).select(
         attempt_key().alias("attempt_key"), "event_name", "event_timestamp", "platform",
         s("claim_type").alias("claim_type"), i("step_index").alias("step_index"))

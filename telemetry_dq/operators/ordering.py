@@ -41,3 +41,27 @@ def previous_in_key(df: DataFrame, keys: list[str], order: list[str | Column],
             .withColumn(prev_col, F.coalesce(F.col("_prev_local"), F.col("_carry")))
             .withColumn(first_col, (F.col("_rank_local") == 1) & F.col("_carry").isNull())
             .drop("_bucket", "_prev_local", "_rank_local", "_carry"))
+
+
+def keep_first(df: DataFrame, keys: list[str], order: list[str], count_col: str | None = None,
+               nulls_first: bool = True) -> DataFrame:
+    """One row per key: the row that is smallest in ``order`` (NULL first by default), with
+    optionally ``count_col`` = rows of the key.
+
+    Implemented as a ``min`` over an ordered struct, a partial aggregate: copies of one key
+    are combined in each task before the shuffle, so a key with very many rows is cheap.
+    Ties beyond ``order`` are broken by the remaining columns.
+    """
+    rest = [c for c in df.columns if c not in keys and c not in order]
+    parts = []
+    for n, c in enumerate(order):
+        present = F.col(c).isNotNull()
+        parts.append((present if nulls_first else ~present).alias(f"_n{n}"))
+        parts.append(F.col(c).alias(c))
+    parts += [F.col(c).alias(c) for c in rest]
+    aggs = [F.min(F.struct(*parts)).alias("_r")]
+    if count_col:
+        aggs.append(F.count(F.lit(1)).alias(count_col))
+    g = df.groupBy(*keys).agg(*aggs)
+    return g.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in order + rest],
+                    *([count_col] if count_col else []))

@@ -309,3 +309,21 @@ def test_consistency_rules(spark):
     assert sum(r["anomaly_count"] for r in cs2) == 1
     cs3 = [r for r in got if r["check_id"] == "CS-03"]
     assert sum(r["anomaly_count"] for r in cs3) == 2
+
+
+def test_scan_extract_and_keep_first(spark):
+    from telemetry_dq.operators.ordering import keep_first
+    from telemetry_dq.operators.scan import extract_params, scan_events
+    rows = [event("a", day_us(AS_OF)), event("a", day_us(D1), params=[("n", 3), ("s", "x")]),
+            event("b", day_us(D1 - dt.timedelta(days=13))), event("a", day_us(D1 - dt.timedelta(days=14)))]
+    ev = events_df(spark, rows)
+    kept = scan_events(ev, AS_OF, days=14)
+    assert kept.count() == 2
+    assert scan_events(ev, AS_OF, days=14, include=["a"]).count() == 1
+    assert scan_events(ev, AS_OF, days=14, exclude=["a"]).count() == 1
+    got = extract_params(ev, {"n": "int", "s": "string", "x": "float"}, keep=False).collect()
+    assert {(r["n"], r["s"], r["x"]) for r in got} == {(3, "x", None), (None, None, None)}
+    df = spark.createDataFrame([("k", 2, None), ("k", 1, "b"), ("k", 1, None), ("j", 5, "z")],
+                               "k string, t int, p string")
+    first = {r["k"]: (r["t"], r["p"], r["n"]) for r in keep_first(df, ["k"], ["t", "p"], "n").collect()}
+    assert first == {"k": (1, None, 3), "j": (5, "z", 1)}
