@@ -61,3 +61,18 @@ def test_job_matches_sql(spark, name, folder):
     cols_s, rows_s = spark_rows(job(spark, path))
     assert cols_s == cols_d
     assert as_multiset(rows_s) == as_multiset(rows_d)
+
+
+# At the larger scale these results are no longer empty or near-empty.
+LARGER = ["volume_anomaly_report", "volume_anomaly_report_filled", "platform_parity",
+          "payment_volume_drop", "revenue_gap_streaks", "sequence_integrity", "funnel_sanity"]
+
+
+@pytest.mark.parametrize("name", LARGER)
+def test_job_matches_sql_at_larger_scale(spark, name):
+    path = os.path.join(data_root(), "sf0.1")
+    cols_d, rows_d = duck_rows(path, expected_sql()[name])
+    cols_s, rows_s = spark_rows(getattr(jobs, name)(spark, path))
+    assert rows_d, "expected a non-empty result at this scale"
+    assert cols_s == cols_d
+    assert as_multiset(rows_s) == as_multiset(rows_d)
