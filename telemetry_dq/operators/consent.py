@@ -81,7 +81,10 @@ def consent_state(events: DataFrame, facts: DataFrame, bucket_micros: int = BUCK
     bucket_last = f.groupBy("user_pseudo_id", "_b").agg(F.max(fact).alias("_last"))
     event_buckets = (keyed.groupBy("user_pseudo_id", "_b")
                      .agg(F.lit(None).cast(bucket_last.schema["_last"].dataType).alias("_last")))
+    # Unions are shuffled on the window keys explicitly: a union must not inherit the
+    # partitioning of its inputs here, or rows of one device and bucket can stay apart.
     per_bucket = (bucket_last.unionByName(event_buckets)
+                  .repartition("user_pseudo_id", "_b")
                   .groupBy("user_pseudo_id", "_b").agg(F.max("_last").alias("_last")))
     wb = (Window.partitionBy("user_pseudo_id").orderBy("_b")
           .rowsBetween(Window.unboundedPreceding, -1))
@@ -104,7 +107,8 @@ def consent_state(events: DataFrame, facts: DataFrame, bucket_micros: int = BUCK
         if c != "user_pseudo_id":
             marks = marks.withColumn(c, F.lit(None).cast(events.schema[c].dataType))
     marks = marks.withColumn("_is_event", F.lit(False))
-    stream = ev_rows.withColumn("_is_event", F.lit(True)).unionByName(marks)
+    stream = (ev_rows.withColumn("_is_event", F.lit(True)).unionByName(marks)
+              .repartition("user_pseudo_id", "_b"))
     wr = (Window.partitionBy("user_pseudo_id", "_b").orderBy("_o1", "_o2")
           .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     applied = (stream.withColumn("_in_force", F.last("_fact", ignorenulls=True).over(wr))

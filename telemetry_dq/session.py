@@ -8,14 +8,17 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Settings every job assumes: UTC dates, adaptive execution with skew-join splitting, and
-# no web UI.
+# Settings every job assumes: UTC dates, adaptive execution with skew-join splitting, no
+# union partitioning shortcut, and no web UI.
 BASE_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # A union keeps no partitioning of its inputs: with it on, rows of one key coming from
+    # two identically partitioned inputs were seen to end up apart in a later window.
+    "spark.sql.unionOutputPartitioning": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
