@@ -78,3 +78,39 @@ def test_consent_state_on_device_partitioned_input_with_union_partitioning(spark
         assert as_multiset(got) == expect
     finally:
         spark.conf.set("spark.sql.unionOutputPartitioning", before)
+
+
+def _catalog(spark, folder):
+    return spark.read.parquet(f"{folder}/event_catalog.parquet")
+
+
+@pytest.mark.parametrize("name", ["funnel", "facts", "gaps", "coverage", "pii", "volume", "first_session",
+                                  "validity_order", "conflicts"])
+def test_more_operators_ignore_partitioning(spark, sf0001, name):
+    from telemetry_dq.operators import anomaly, funnel, ordering, reconcile, taxonomy
+    from pyspark.sql import functions as F
+    cat = _catalog(spark, sf0001)
+    build = {
+        "funnel": lambda ev: funnel.funnel_report(ev, AS_OF),
+        "facts": lambda ev: reconcile.payment_facts(ev, cat),
+        "gaps": lambda ev: rules.duplicate_gaps(ev),
+        "coverage": lambda ev: taxonomy.platform_coverage(ev, cat),
+        "pii": lambda ev: taxonomy.pii_scan(ev),
+        "volume": lambda ev: anomaly.rolling_baseline(anomaly.daily_volume(ev, AS_OF)),
+        "first_session": lambda ev: consent.first_session_consent(ev),
+        "validity_order": lambda ev: ordering.previous_in_key(
+            ev.select("event_name", "user_pseudo_id", "event_timestamp", "received_at"),
+            ["user_pseudo_id"], ["event_timestamp", "received_at"]),
+        "conflicts": lambda ev: reconcile.conflicting_outcomes(ev),
+    }[name]
+    before = spark.conf.get("spark.sql.unionOutputPartitioning")
+    spark.conf.set("spark.sql.unionOutputPartitioning", "true")
+    try:
+        ev = read_events(spark, sf0001)
+        base = as_multiset(build(ev).collect())
+        assert base
+        for shuffled in (ev.repartition(5), ev.repartition(3, "user_pseudo_id"),
+                         ev.repartition(4, F.col("event_name"))):
+            assert as_multiset(build(shuffled).collect()) == base
+    finally:
+        spark.conf.set("spark.sql.unionOutputPartitioning", before)
