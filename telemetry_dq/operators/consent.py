@@ -12,7 +12,7 @@ placeholder shared by many real devices and hold a large share of all rows.
    with that carry-in. Facts sort before events at the same instant (a consent event sees its
    own fact) and a denial sorts after a grant (a denial wins a tie).
 
-NULL devices never match a fact; they skip the shuffle and read ``unknown``.
+NULL devices never match a fact; they take a spread-out surrogate key and read ``unknown``.
 """
 
 from __future__ import annotations
@@ -65,57 +65,60 @@ def _fact_struct(ts, consent):
 
 
 def consent_state(events: DataFrame, facts: DataFrame, bucket_micros: int = BUCKET_MICROS,
-                  state_col: str = "consent_state") -> DataFrame:
+                  state_col: str = "consent_state", null_spread: int = 64) -> DataFrame:
     """Add ``state_col``: the value of the latest fact at or before each event, else
-    ``unknown``. All input columns are kept; one output row per input row."""
-    cols = events.columns
-    bucket = F.floor(F.col("event_timestamp") / F.lit(bucket_micros))
-    keyed = events.where(F.col("user_pseudo_id").isNotNull()).withColumn("_b", bucket)
-    nulls = (events.where(F.col("user_pseudo_id").isNull())
-             .withColumn(state_col, F.lit("unknown")))
+    ``unknown``. All input columns are kept; one output row per input row.
 
-    f = facts.select("user_pseudo_id", F.col("fact_ts").alias("_t"), "consent",
-                     F.floor(F.col("fact_ts") / F.lit(bucket_micros)).alias("_b"))
+    Rows without a device take a surrogate key (spread over ``null_spread`` values so they
+    form no hot partition) that no fact can carry, so they read ``unknown`` without a second
+    pass over the events.
+    """
+    cols = events.columns
+    surrogate = F.concat(F.lit("\u0000"),
+                         F.pmod(F.col("event_timestamp"), F.lit(null_spread)).cast("string"))
+    keyed = (events.withColumn("_dev", F.coalesce(F.col("user_pseudo_id"), surrogate))
+             .withColumn("_b", F.floor(F.col("event_timestamp") / F.lit(bucket_micros))))
+
+    # Facts are partitioned once; the per-bucket summary and the fact rows share that shuffle.
+    f = (facts.select(F.col("user_pseudo_id").alias("_dev"), F.col("fact_ts").alias("_t"),
+                      "consent", F.floor(F.col("fact_ts") / F.lit(bucket_micros)).alias("_b"))
+         .repartition("_dev", "_b"))
     fact = _fact_struct(F.col("_t"), F.col("consent"))
-    # Last fact per (device, bucket), and the buckets that hold events.
-    bucket_last = f.groupBy("user_pseudo_id", "_b").agg(F.max(fact).alias("_last"))
-    event_buckets = (keyed.groupBy("user_pseudo_id", "_b")
-                     .agg(F.lit(None).cast(bucket_last.schema["_last"].dataType).alias("_last")))
+    fact_type = f.select(fact.alias("x")).schema["x"].dataType
+    bucket_last = f.groupBy("_dev", "_b").agg(F.max(fact).alias("_last"))
+    event_buckets = (keyed.groupBy("_dev", "_b")
+                     .agg(F.lit(None).cast(fact_type).alias("_last")))
     # Unions are shuffled on the window keys explicitly: a union must not inherit the
     # partitioning of its inputs here, or rows of one device and bucket can stay apart.
     per_bucket = (bucket_last.unionByName(event_buckets)
-                  .repartition("user_pseudo_id", "_b")
-                  .groupBy("user_pseudo_id", "_b").agg(F.max("_last").alias("_last")))
-    wb = (Window.partitionBy("user_pseudo_id").orderBy("_b")
-          .rowsBetween(Window.unboundedPreceding, -1))
+                  .repartition("_dev", "_b")
+                  .groupBy("_dev", "_b").agg(F.max("_last").alias("_last")))
+    wb = Window.partitionBy("_dev").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     carry = (per_bucket.withColumn("_carry", F.last("_last", ignorenulls=True).over(wb))
              .where(F.col("_carry").isNotNull())
-             .select("user_pseudo_id", "_b", F.col("_carry").alias("_fact")))
+             .select("_dev", "_b", F.col("_carry").alias("_fact")))
 
     # Within a bucket: carry-in first, then facts and events by time; facts before events at
     # the same instant, a denial after a grant.
-    ev_rows = keyed.select(*cols, "_b", F.col("event_timestamp").alias("_o1"),
-                           F.lit(2).alias("_o2"),
-                           F.lit(None).cast(bucket_last.schema["_last"].dataType).alias("_fact"))
-    fact_rows = f.select("user_pseudo_id", "_b", F.col("_t").alias("_o1"),
+    ev_rows = keyed.select(*cols, "_dev", "_b", F.col("event_timestamp").alias("_o1"),
+                           F.lit(2).alias("_o2"), F.lit(None).cast(fact_type).alias("_fact"),
+                           F.lit(True).alias("_is_event"))
+    fact_rows = f.select("_dev", "_b", F.col("_t").alias("_o1"),
                          F.when(F.col("consent") == "denied", 1).otherwise(0).alias("_o2"),
                          fact.alias("_fact"))
-    carry_rows = carry.select("user_pseudo_id", "_b", F.lit(LONG_MIN).alias("_o1"),
+    carry_rows = carry.select("_dev", "_b", F.lit(LONG_MIN).alias("_o1"),
                               F.lit(-1).alias("_o2"), "_fact")
     marks = fact_rows.unionByName(carry_rows)
     for c in cols:
-        if c != "user_pseudo_id":
-            marks = marks.withColumn(c, F.lit(None).cast(events.schema[c].dataType))
+        marks = marks.withColumn(c, F.lit(None).cast(events.schema[c].dataType))
     marks = marks.withColumn("_is_event", F.lit(False))
-    stream = (ev_rows.withColumn("_is_event", F.lit(True)).unionByName(marks)
-              .repartition("user_pseudo_id", "_b"))
-    wr = (Window.partitionBy("user_pseudo_id", "_b").orderBy("_o1", "_o2")
+    stream = ev_rows.unionByName(marks).repartition("_dev", "_b")
+    wr = (Window.partitionBy("_dev", "_b").orderBy("_o1", "_o2")
           .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    applied = (stream.withColumn("_in_force", F.last("_fact", ignorenulls=True).over(wr))
-               .where(F.col("_is_event"))
-               .withColumn(state_col, F.coalesce(F.col("_in_force")["v"], F.lit("unknown")))
-               .select(*cols, state_col))
-    return applied.unionByName(nulls)
+    return (stream.withColumn("_in_force", F.last("_fact", ignorenulls=True).over(wr))
+            .where(F.col("_is_event"))
+            .withColumn(state_col, F.coalesce(F.col("_in_force")["v"], F.lit("unknown")))
+            .select(*cols, state_col))
 
 
 def first_open_consent_audit(ev: DataFrame, as_of=C.DEFAULT_AS_OF) -> DataFrame:

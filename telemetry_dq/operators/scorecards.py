@@ -87,21 +87,19 @@ def release_scorecard(ev: DataFrame, released_at, hours: int = 48, baseline_days
     r = ratio(F.col("wi"), F.col("wa"))
     drift = F.when(F.col("wa") == 0, F.lit(100.0)).otherwise(
         F.try_divide(F.lit(100.0) * F.abs(r - b), b))
-    parity = per_name.agg(F.max(drift).alias("parity"))
-    # Both sides are one-row global aggregates; a constant key pairs them.
-    summary = (w.withColumn("_one", F.lit(1))
-               .join(F.broadcast(parity.withColumn("_one", F.lit(1))), "_one"))
     def check(name, value, limit, below):
         return F.struct(F.lit(name).alias("check_name"), value.cast("double").alias("value"),
                         F.lit(limit).cast("double").alias("_max"), F.lit(below).alias("_lt"))
-    checks = F.array(
+    # Each check is a row of its own aggregate; no join is needed to put them together.
+    counts = w.select(F.inline(F.array(
         check("transaction_id_null_pct", pct(F.col("pay_blank"), F.col("pay")), 0.0, False),
         check("claim_id_null_pct", pct(F.col("clm_blank"), F.col("clm")), 0.0, False),
         check("duplicate_payments", F.col("pay_keyed") - F.col("pay_keys"), 0.0, False),
         check("duplicate_claims", F.col("clm_keyed") - F.col("clm_keys"), 0.0, False),
-        check("debug_events", F.col("debug"), 0.0, False),
-        check("parity_drift_pct", F.col("parity"), max_drift_pct, True))
-    rows = summary.select(F.inline(checks))
+        check("debug_events", F.col("debug"), 0.0, False))))
+    parity = per_name.agg(F.max(drift).alias("parity")).select(
+        F.inline(F.array(check("parity_drift_pct", F.col("parity"), max_drift_pct, True))))
+    rows = counts.unionByName(parity)
     passed = F.when(F.col("value").isNull(), True).when(
         F.col("_lt"), F.col("value") < F.col("_max")).otherwise(F.col("value") == F.col("_max"))
     rows = rows.select("check_name", "value", passed.alias("passed"))
