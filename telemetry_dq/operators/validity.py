@@ -7,44 +7,50 @@ from pyspark.sql import functions as F
 
 from telemetry_dq.functions.grading import pct, strict_grade, to_alerts
 from telemetry_dq.functions.params import micros, not_blank, s
+from telemetry_dq.operators.consent import consent_state
 from telemetry_dq.operators.gate import missing_required
 from telemetry_dq.operators.ordering import previous_in_key
+from telemetry_dq.session import cut_lineage
 from telemetry_dq.sources.tables import EVENT_KEY_COLUMNS
 
 VALIDITY_COLUMNS = EVENT_KEY_COLUMNS + ["business_key", "required_ok", "timing_ok", "user_ok",
                                         "consent_ok", "unique_ok", "valid"]
 
 
-def event_validity(with_state: DataFrame, contracts: DataFrame, payment_timing: DataFrame,
-                   claim_timing: DataFrame) -> DataFrame:
+def event_validity(ev: DataFrame, facts: DataFrame, contracts: DataFrame,
+                   payment_timing: DataFrame, claim_timing: DataFrame) -> DataFrame:
     """Verdict per payment_completed and claim_submitted row: required values, timing against
-    the backend, user id, consent, and no earlier copy of its key in the same session."""
+    the backend, user id, consent, and no earlier copy of its key in the same session.
+
+    Copies are ordered on the raw conversion rows first (per key and time bucket, so a key
+    with very many copies is spread out), and those rows are materialised once, because the
+    consent lookup reads its input twice and would otherwise repeat the ordering.
+    """
     name = F.col("event_name")
-    rows = (with_state.where(name.isin("payment_completed", "claim_submitted"))
+    rows = (ev.where(name.isin("payment_completed", "claim_submitted"))
             .withColumn("business_key", F.when(name == "payment_completed", s("transaction_id"))
                         .otherwise(s("claim_id")))
-            .withColumn("_session", s("session_id"))
-            .withColumn("user_ok", not_blank(s("user_id"))))
-    rows = missing_required(rows, contracts)
-    verdicts = (payment_timing.select(F.lit("payment_completed").alias("_vn"),
-                                      F.col("transaction_id").alias("_vk"), "verdict")
-                .unionByName(claim_timing.select(F.lit("claim_submitted").alias("_vn"),
-                                                 F.col("claim_id").alias("_vk"), "verdict")))
-    j = rows.join(verdicts, (name == F.col("_vn")) & (F.col("business_key") == F.col("_vk")),
-                  "left")
+            .withColumn("_session", s("session_id")))
     keyed = not_blank(F.col("business_key"))
-    # Blank keys always pass; keyed rows are ordered per (event, key, device, session) with
-    # the bucketed lookup, so copies of one key never sit in a single task.
-    blank_rows = (j.where(~keyed | F.col("business_key").isNull())
+    # Blank keys always pass.
+    blank_rows = (rows.where(~keyed | F.col("business_key").isNull())
                   .withColumn("_first", F.lit(True)))
-    keyed_rows = previous_in_key(j.where(keyed),
+    keyed_rows = previous_in_key(rows.where(keyed),
                                  ["event_name", "business_key", "user_pseudo_id", "_session"],
                                  ["event_timestamp", "received_at"], first_col="_first"
                                  ).drop("prev_ts")
-    j = keyed_rows.unionByName(blank_rows)
-    out = (j
-           .withColumn("required_ok", F.coalesce(F.col("missing_count") == 0, F.lit(True)))
+    ordered = cut_lineage(keyed_rows.unionByName(blank_rows), "event_validity_rows")
+    with_state = consent_state(ordered, facts)
+    checked = missing_required(with_state, contracts)
+    verdicts = (payment_timing.select(F.lit("payment_completed").alias("_vn"),
+                                      F.col("transaction_id").alias("_vk"), "verdict")
+                .unionByName(claim_timing.select(F.lit("claim_submitted").alias("_vn"),
+                                                 F.col("claim_id").alias("_vk"), "verdict")))
+    j = checked.join(verdicts, (name == F.col("_vn")) & (F.col("business_key") == F.col("_vk")),
+                     "left")
+    out = (j.withColumn("required_ok", F.coalesce(F.col("missing_count") == 0, F.lit(True)))
            .withColumn("timing_ok", keyed & F.coalesce(F.col("verdict") == "ok", F.lit(False)))
+           .withColumn("user_ok", not_blank(s("user_id")))
            .withColumn("consent_ok", F.col("consent_state") == "granted")
            .withColumn("unique_ok", ~keyed | F.col("_first")))
     out = out.withColumn("valid", F.col("required_ok") & F.col("timing_ok") & F.col("user_ok")

@@ -307,9 +307,9 @@ def payment_confirmation_timing(spark: SparkSession, data_dir: str) -> DataFrame
 def event_validity(spark: SparkSession, data_dir: str) -> DataFrame:
     """QA verdict per conversion event."""
     ev = _events(spark, data_dir)
-    conv = ev.where(F.col("event_name").isin("payment_completed", "claim_submitted"))
+    facts = consent.consent_facts(ev, read_consent_records(spark, data_dir))
     return validity.event_validity(
-        _with_consent(spark, data_dir, conv), read_table(spark, data_dir, "param_contracts"),
+        ev, facts, read_table(spark, data_dir, "param_contracts"),
         reconcile.payment_confirmation_timing(ev, read_table(spark, data_dir, "payment_ledger")),
         reconcile.claim_confirmation_timing(ev, read_table(spark, data_dir, "claim_requests")))
 
