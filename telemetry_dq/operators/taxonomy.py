@@ -170,8 +170,11 @@ def pii_scan(ev: DataFrame, denied_keys=tuple(C.PII_DENIED_KEYS),
     """
     def findings(p):
         v = p["value"]["string_value"]
-        kinds = F.array(F.when(v.rlike(email), F.lit("email")),
-                        F.when(v.rlike(phone), F.lit("phone")),
+        # Cheap necessary conditions first: an address needs an '@', a phone number nine
+        # digits; only values passing them reach the regular expressions.
+        digits = F.length(F.regexp_replace(v, "[^0-9]", ""))
+        kinds = F.array(F.when(v.contains("@") & v.rlike(email), F.lit("email")),
+                        F.when((digits >= 9) & v.rlike(phone), F.lit("phone")),
                         F.when(p["key"].isin(list(denied_keys)), F.lit("denied_key")))
         return F.transform(F.array_compact(kinds),
                            lambda k: F.struct(p["key"].alias("param_key"), k.alias("finding")))
