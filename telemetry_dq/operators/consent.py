@@ -172,15 +172,21 @@ def first_session_consent(ev: DataFrame, session_micros: int = 30 * 60 * 1_000_0
     """Rule P-03: share of first sessions without a consent answer, and with consent first.
 
     The first session of a device is [first first_open, +30 min). The install time per device
-    is a partial aggregate; events join it on the device (adaptive execution splits a hot
-    device across tasks) and are aggregated per device again.
+    is a partial aggregate; events meet it on (device, 30-minute bucket), the install side
+    listing the one or two buckets its session touches, so even a device id shared by very
+    many devices is spread over tasks. Rows are then aggregated per device again.
     """
     name = F.col("event_name")
     keyed = ev.where(F.col("user_pseudo_id").isNotNull())
     installs = (keyed.where(name == "first_open").groupBy("user_pseudo_id")
                 .agg(F.min("event_timestamp").alias("_t0")))
-    rows = (keyed.select("user_pseudo_id", "event_name", "event_timestamp")
-            .join(installs, "user_pseudo_id")
+    first_b = F.floor(F.col("_t0") / F.lit(session_micros))
+    last_b = F.floor((F.col("_t0") + F.lit(session_micros - 1)) / F.lit(session_micros))
+    install_buckets = installs.select("user_pseudo_id", "_t0",
+                                      F.explode(F.sequence(first_b, last_b)).alias("_b"))
+    rows = (keyed.select("user_pseudo_id", "event_name", "event_timestamp",
+                         F.floor(F.col("event_timestamp") / F.lit(session_micros)).alias("_b"))
+            .join(install_buckets, ["user_pseudo_id", "_b"])
             .where((F.col("event_timestamp") >= F.col("_t0"))
                    & (F.col("event_timestamp") < F.col("_t0") + F.lit(session_micros))))
     ts = F.col("event_timestamp")
