@@ -9,8 +9,10 @@ NULL devices, odd timestamps) are never a reason to drop a row.
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass, field
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -18,6 +20,10 @@ from telemetry_dq.functions.params import app_version, d, event_ts, i, s
 from telemetry_dq.sources.sinks import write_partitions
 from telemetry_dq.sources.tables import EVENT_COLUMNS, EVENT_SCHEMA
 
+# The footer check below runs in Python workers; ship its code with the task so workers need
+# no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 @dataclass
 class LoadResult:
@@ -58,11 +64,56 @@ def list_files(spark: SparkSession, paths: list[str]) -> list[str]:
     return sorted(spark.read.format("parquet").load(paths).inputFiles())
 
 
+FILES_PER_TASK = 64
+
+# Hadoop-style scheme names that pyarrow knows under another name.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+
+def _footer_check(batches):
+    """Per file: the schema problem read from its footer ('' when it matches), or
+    ``checked = False`` when this worker cannot open the file or convert its schema."""
+    import pandas as pd
+    import pyarrow.parquet as pq
+    from pyarrow import fs as pafs
+    from pyspark.sql.pandas.types import from_arrow_schema
+
+    for pdf in batches:
+        checked, problems = [], []
+        for path in pdf["file"]:
+            scheme, sep, rest = path.partition("://")
+            uri = f"{_ARROW_SCHEMES.get(scheme, scheme)}{sep}{rest}"
+            try:
+                filesystem, inner = pafs.FileSystem.from_uri(uri)
+                with filesystem.open_input_file(inner) as fh:
+                    schema = from_arrow_schema(pq.read_schema(fh))
+            except Exception:
+                checked.append(False)
+                problems.append(None)
+                continue
+            checked.append(True)
+            problems.append(schema_problem(schema) or "")
+        yield pd.DataFrame({"file": pdf["file"], "checked": checked, "problem": problems})
+
+
 def check_files(spark: SparkSession, files: list[str]) -> tuple[list[str], dict[str, str]]:
-    """Split files into those matching the export schema and refused ones (footers only)."""
+    """Split files into those matching the export schema and refused ones (footers only).
+
+    Footers are read in parallel by tasks, ``FILES_PER_TASK`` files each; only files a task
+    could not open (a file system its Python side does not support, an unreadable footer)
+    are checked again by Spark's own schema read on the driver.
+    """
+    if not files:
+        return [], {}
+    tasks = max(1, -(-len(files) // FILES_PER_TASK))
+    listed = spark.createDataFrame([(f,) for f in files], "file string").repartition(tasks)
+    found = listed.mapInPandas(_footer_check, "file string, checked boolean, problem string")
+    verdict = {r["file"]: (r["checked"], r["problem"]) for r in found.collect()}
     good, refused = [], {}
     for f in files:
-        problem = schema_problem(spark.read.parquet(f).schema)
+        checked, problem = verdict[f]
+        if not checked:
+            problem = schema_problem(spark.read.parquet(f).schema)
         if problem:
             refused[f] = problem
         else:

@@ -70,6 +70,27 @@ def test_event_log_load_refuses_bad_files(spark, sf001, scratch):
     assert res.table.exceptAll(src).count() == 0 and src.exceptAll(res.table).count() == 0
 
 
+def test_footer_check_agrees_with_spark_schema_read(spark, sf001, scratch):
+    good = f"{sf001}/app_events.parquet"
+    src = spark.read.parquet(good).limit(5)
+    src.withColumn("platform", F.lit(1)).coalesce(1).write.parquet(f"{scratch}/typed")
+    src.drop("event_params").coalesce(1).write.parquet(f"{scratch}/noparams")
+    src.coalesce(2).write.parquet(f"{scratch}/fine")
+    files = event_log.list_files(spark, [good, f"{scratch}/typed", f"{scratch}/noparams",
+                                         f"{scratch}/fine"])
+    ok, refused = event_log.check_files(spark, files)
+    by_driver = {f: event_log.schema_problem(spark.read.parquet(f).schema) for f in files}
+    assert sorted(ok) == sorted(f for f, p in by_driver.items() if p is None)
+    assert refused == {f: p for f, p in by_driver.items() if p is not None}
+    assert len(refused) == 2
+
+
+def test_footer_check_leaves_unopenable_files_to_the_fallback():
+    import pandas as pd
+    out = pd.concat(event_log._footer_check(iter([pd.DataFrame({"file": ["nosuchfs://x/y"]})])))
+    assert out["checked"].tolist() == [False]
+
+
 @pytest.mark.parametrize("name", ["payment_fact_table", "claim_fact_table"])
 def test_fact_tables_rebuild_identically(spark, sf001, scratch, name):
     first = _rows(getattr(jobs, name)(spark, sf001, table=f"{scratch}/{name}"))
