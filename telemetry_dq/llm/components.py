@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,3 +36,38 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
         state = now
     roots = links.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
     return links.select(F.col("u").alias("node"), F.col("v").alias("component")).unionAll(roots)
+
+
+def groups_from_lists(lists: DataFrame, keys: list[str], similar: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Group nodes that are similar to one another, directly or through others.
+
+    ``lists`` has a row ``(*keys, node, weight)`` for each list that a node stands in; nodes can only
+    be similar if they share a list. ``similar`` takes candidate pairs ``(a, b)`` and returns those that
+    are. The result is ``(node, component)`` for every node with a link.
+
+    Each list first compares its members with one of them, that of the greatest weight, which costs as
+    many comparisons as it has members. Only members that are then still outside that one's component
+    meet the rest of their list. So a list with very many nodes that belong together never makes all
+    their pairs, and no link that would join two components is lost.
+    """
+    hubs = (lists.groupBy(*keys).agg(F.max(F.struct("weight", "node")).alias("hub"), F.count("*").alias("members"))
+            .where("members > 1").select(*keys, F.col("hub.node").alias("hub")))
+    members = cut_lineage(lists.join(hubs, keys).select(*keys, "node", "hub"), "members")
+    stars = cut_lineage(members.where("node != hub").select(
+        F.greatest("hub", "node").alias("a"), F.least("hub", "node").alias("b")).distinct(), "stars")
+    links = cut_lineage(similar(stars), "links")
+    groups = connected_components(links)
+
+    of_hub = groups.select(F.col("node").alias("hub"), F.col("component").alias("hub_component"))
+    placed = (members.join(groups, "node", "left").join(of_hub, "hub", "left")
+              .select(*keys, "node", F.coalesce("component", "node").alias("component"),
+                      F.coalesce("hub_component", "hub").alias("hub_component")))
+    placed = cut_lineage(placed, "placed")
+    outside = placed.where("component != hub_component").select(
+        *keys, F.col("node").alias("other"), F.col("component").alias("other_component"))
+    rest = (outside.join(placed, keys)
+            .where("other_component != component and (component = hub_component or other < node)")
+            .select(F.greatest("other", "node").alias("a"), F.least("other", "node").alias("b")).distinct()
+            .join(stars, ["a", "b"], "left_anti"))
+    more = cut_lineage(similar(rest), "links")
+    return connected_components(links.unionAll(more)) if more.take(1) else groups

@@ -11,11 +11,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemetry_dq.llm.components import connected_components
+from telemetry_dq.llm.columns import free_name
+from telemetry_dq.llm.components import groups_from_lists
 from telemetry_dq.llm.words import SPACED, U, Words, byte_chunks, shingle_hashes
 from telemetry_dq.session import cut_lineage
-from telemetry_dq.sources.tables import read_table
+from telemetry_dq.sources.tables import bounded_broadcast, read_table
 
+BROADCAST_ROWS = 500_000
 SKETCH = 32         # retained values per document
 MISS = 1e-6         # accepted chance that two sets just similar enough share too few of them
 
@@ -91,7 +93,7 @@ def _similar(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, width: int, pe
 
 
 def _inverted_lists(nodes: DataFrame, percent: int) -> DataFrame:
-    """``(value, size_class, node, n, weight)``: where similar documents are sure to meet.
+    """``(value, size_class, node, weight)``: where similar documents are sure to meet.
 
     Sketches of similar documents share at least ``need`` values. Ordered by how many documents
     hold a value, rarest first, they must then share one among the first ``size - need + 1``;
@@ -108,9 +110,9 @@ def _inverted_lists(nodes: DataFrame, percent: int) -> DataFrame:
     first = (size - need + 1 - (size - F.size("shared"))).cast("int")  # values held once come first
     step = F.floor(F.log("n") / F.log(F.lit(100 / percent)) + 1e-9)
     return (nodes.join(shared, "node").where(first > 0)
-            .select("node", "n", F.aggregate("shared", F.lit(0).cast("long"), lambda t, x: t + x["held"]).alias("weight"),
+            .select("node", F.aggregate("shared", F.lit(0).cast("long"), lambda t, x: t + x["held"]).alias("weight"),
                     F.explode(F.slice("shared", F.lit(1), first)).alias("item"), step.alias("step"))
-            .select("node", "n", "weight", F.col("item.value").alias("value"),
+            .select("node", "weight", F.col("item.value").alias("value"),
                     F.explode(F.array("step", F.col("step") + 1)).alias("size_class")))
 
 
@@ -126,41 +128,17 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     the start. A null doc_id has its group's smallest id, or null if there is none, and is kept
     only in the latter case. Repeated ids count row by row.
 
-    Documents that share retained hash values meet in inverted lists. Each list first compares its
-    members with one of them, the one whose values are the most common: in a group of copies that
-    is close to the original, so the group joins up with as many comparisons as it has members.
-    Only members still outside then meet the rest of their list. Every link rests on full sets.
+    Documents that share retained hash values meet in inverted lists. The weight there is how common a
+    document's values are: in a group of copies the heaviest is close to the original, so most of the
+    group joins up through it. Every link rests on full sets.
     """
     source = docs.select("doc_id", "text").withColumn("key", F.coalesce("doc_id", F.xxhash64("text")))
     rows = cut_lineage(sketches(source, width), "sketches")
     classes = rows.where("n > 0").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.min("key").alias("key"), F.min("n").alias("n"), F.min("hashes").alias("hashes"))
     classes = cut_lineage(classes, "classes")
-    lists = _inverted_lists(classes, percent)
-    lists = cut_lineage(lists, "lists")
-
-    at = ["value", "size_class"]
-    hubs = lists.groupBy(*at).agg(F.max(F.struct("weight", "node")).alias("hub"), F.count("*").alias("members"))
-    hubs = hubs.where("members > 1").select(*at, F.col("hub.node").alias("hub"))
-    stars = lists.join(hubs, at).where("node != hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
-    links = cut_lineage(_similar(stars, source, classes, width, percent), "links")
-    groups = connected_components(links)
-
-    placed = (lists.join(hubs, at).join(groups, "node", "left")
-              .withColumn("component", F.coalesce("component", "node")))
-    of_hub = groups.select(F.col("node").alias("hub"), F.col("component").alias("hub_component"))
-    placed = (placed.join(of_hub, "hub", "left")
-              .select(*at, "node", "n", "component", F.coalesce("hub_component", "hub").alias("hub_component")))
-    placed = cut_lineage(placed, "placed")
-    outside = placed.where("component != hub_component").select(
-        *at, F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("component_a"))
-    rest = (outside.join(placed, at)
-            .where("component_a != component and (component = hub_component or a < node)")
-            .where(F.least("n_a", "n") * 100 >= F.greatest("n_a", "n") * percent)
-            .select(F.greatest("a", "node").alias("a"), F.least("a", "node").alias("b")).distinct())
-    rest = rest.join(stars.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), ["a", "b"], "left_anti")
-    more = _similar(rest, source, classes, width, percent)
-    groups = connected_components(links.unionAll(more))
+    groups = groups_from_lists(_inverted_lists(classes, percent), ["value", "size_class"],
+                               lambda pairs: _similar(pairs, source, classes, width, percent))
 
     ids = classes.select("node", "doc_id")
     named = groups.join(ids, "node")
@@ -173,6 +151,19 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
+def without_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one row of each near-duplicate group, and the same columns.
+
+    Rows are told apart by their place in the table, so repeated ids and null ids do no harm; ``docs``
+    must be a stored table, whose rows come in the same order each time it is read.
+    """
+    row = free_name(docs, "row")
+    numbered = docs.withColumn(row, F.monotonically_increasing_id())
+    groups = near_duplicates(numbered.select(F.col(row).alias("doc_id"), "text"), width, percent)
+    extra = cut_lineage(groups.where(~F.col("kept")).select(F.col("doc_id").alias(row)), "extra")
+    return numbered.join(bounded_broadcast(extra, BROADCAST_ROWS), row, "left_anti").select(*docs.columns)
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of the ``documents`` table, on shingles of four words."""
     return near_duplicates(read_table(spark, data_dir, "documents"), width=4)
