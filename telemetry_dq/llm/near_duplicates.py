@@ -8,7 +8,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetry_dq.llm.columns import free_name
@@ -69,6 +69,11 @@ def sketches(docs: DataFrame, width: int, with_set: bool = False) -> DataFrame:
         run, "doc_id long, key long, n long, node binary, hashes array<long>")
 
 
+def _rows_with(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of ``docs`` with one of ``keys``; up to a fixed number of keys, texts needn't move for it."""
+    return docs.join(bounded_broadcast(keys, BROADCAST_ROWS), "key", "left_semi")
+
+
 def _similar(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` that are similar: first by the sketch of their union, then on their
     full sets, which are made again from the texts of the documents concerned only."""
@@ -82,8 +87,8 @@ def _similar(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, width: int, pe
             .where(F.col("both") >= F.least(F.lit(_least_overlap(percent)), F.ceil(F.size("union") * percent / 100)))
             .select("a", "b", "key_a", "key_b"))
     near = cut_lineage(near, "candidates")
-    keys = near.select(F.explode(F.array("key_a", "key_b")).alias("key")).distinct()
-    full = (sketches(docs.join(keys, "key", "left_semi"), width, with_set=True)
+    keys = cut_lineage(near.select(F.explode(F.array("key_a", "key_b")).alias("key")).distinct(), "keys")
+    full = (sketches(_rows_with(docs, keys), width, with_set=True)
             .select("node", F.col("hashes").alias("set")).dropDuplicates(["node"]))
     shared = F.size(F.array_intersect("set_a", "set_b"))
     return (near.select("a", "b").join(full.select(F.col("node").alias("b"), F.col("set").alias("set_b")), "b")
@@ -92,30 +97,54 @@ def _similar(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, width: int, pe
             .select("a", "b"))
 
 
-def _inverted_lists(nodes: DataFrame, percent: int) -> DataFrame:
-    """``(value, size_class, node, weight)``: where similar documents are sure to meet.
-
-    Sketches of similar documents share at least ``need`` values. Ordered by how many documents
-    hold a value, rarest first, they must then share one among the first ``size - need + 1``;
-    so a passage common to many documents is left out unless it makes up most of a document.
-    Each document enters its own size class and the next, since similar sets have similar sizes.
-    """
+def _shared_values(nodes: DataFrame) -> DataFrame:
+    """``(node, n, size, shared)``: the retained values that other documents hold too, rarest first."""
     values = nodes.select("node", F.explode("hashes").alias("value"))
     common = values.groupBy("value").agg(F.count("*").alias("held")).where("held > 1")
     shared = (values.join(common, "value").groupBy("node")
               .agg(F.array_sort(F.collect_list(F.struct("held", "value"))).alias("shared")))  # SKETCH at most
-    need = (F.when(F.col("n") * 100 <= SKETCH * percent, F.ceil(F.col("n") * percent / 100))  # whole sets
+    return nodes.select("node", "n", F.size("hashes").alias("size")).join(shared, "node")
+
+
+def _need(n: Column, percent: int) -> Column:
+    """How many retained values a set of ``n`` shares at least with a similar one."""
+    return (F.when(n * 100 <= SKETCH * percent, F.ceil(n * percent / 100))  # both sketches are whole sets
             .otherwise(F.lit(_least_overlap(percent))))
-    size = F.size("hashes")
-    first = (size - need + 1 - (size - F.size("shared"))).cast("int")  # values held once come first
-    step = F.floor(F.log("n") / F.log(F.lit(100 / percent)) + 1e-9)
-    return (nodes.join(shared, "node").where(first > 0)
+
+
+def _size_class(percent: int) -> Column:
+    """Similar sets are in the same or in neighbouring classes."""
+    return F.floor(F.log("n") / F.log(F.lit(100 / percent)) + 1e-9)
+
+
+def _inverted_lists(shared: DataFrame, percent: int) -> DataFrame:
+    """``(value, size_class, node, weight)``: where similar documents are sure to meet.
+
+    If two sketches share at least ``need`` values, then, rarest first, they share one among the first
+    ``size - need + 1``. So a passage common to many documents is left out unless it makes up most of a
+    document. Each document enters its own size class and the next, since similar sets have similar sizes.
+    """
+    alone = F.col("size") - F.size("shared")  # values held once come first
+    first = (F.col("size") - _need(F.col("n"), percent) + 1 - alone).cast("int")
+    return (shared.where(first > 0)
             .select("node", F.aggregate("shared", F.lit(0).cast("long"), lambda t, x: t + x["held"]).alias("weight"),
-                    F.explode(F.slice("shared", F.lit(1), first)).alias("item"), step.alias("step"))
+                    F.explode(F.slice("shared", F.lit(1), first)).alias("item"), _size_class(percent).alias("step"))
             .select("node", "weight", F.col("item.value").alias("value"),
                     F.explode(F.array("step", F.col("step") + 1)).alias("size_class")))
 
 
+def _may_match(percent: int):
+    """Sizes, shared parts and sketches allow for a similar pair, and this is the first list that it shares."""
+    def condition(one: str, other: str) -> Column:
+        n, m = F.col(f"{one}.n"), F.col(f"{other}.n")
+        common = F.array_intersect(f"{one}.values", f"{other}.values")
+        most = F.least(f"{one}.common", f"{other}.common")  # the intersection can't be larger
+        return ((most * (100 + percent) >= (n + m) * percent)
+                & (F.col("size_class") == F.greatest(f"{one}.step", f"{other}.step"))
+                & (F.size(common) >= _need(F.greatest(n, m), percent)) & (common[0] == F.col("value")))
+    return condition
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose sets of ``width``-word shingles have a Jaccard similarity of at least
     ``percent``/100, directly or through others.
@@ -137,8 +166,21 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     classes = rows.where("n > 0").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.min("key").alias("key"), F.min("n").alias("n"), F.min("hashes").alias("hashes"))
     classes = cut_lineage(classes, "classes")
-    groups = groups_from_lists(_inverted_lists(classes, percent), ["value", "size_class"],
-                               lambda pairs: _similar(pairs, source, classes, width, percent))
+    shared = cut_lineage(_shared_values(classes), "shared")
+
+    def traits(nodes: DataFrame) -> DataFrame:
+        """Size, sketch, and how much of its set each node shares with any other of them."""
+        keys = cut_lineage(classes.join(nodes, "node").select("node", "key"), "keys")
+        sets = sketches(_rows_with(source, keys.select("key").distinct()), width, with_set=True).select("node", "hashes")
+        alone = (sets.dropDuplicates(["node"]).select(F.xxhash64("node").alias("id"), F.explode("hashes").alias("value"))
+                 .groupBy("value").agg(F.count("*").alias("held"), F.min("id").alias("id")).where("held = 1")
+                 .groupBy("id").agg(F.count("*").alias("alone")))
+        return (shared.join(keys.select("node", F.xxhash64("node").alias("id")), "node").join(alone, "id", "left")
+                .select("node", F.struct("n", (F.col("n") - F.coalesce("alone", F.lit(0))).alias("common"),
+                                         _size_class(percent).alias("step"), F.col("shared.value").alias("values")).alias("trait")))
+
+    groups = groups_from_lists(_inverted_lists(shared, percent), ["value", "size_class"],
+                               lambda pairs: _similar(pairs, source, classes, width, percent), traits, _may_match(percent))
 
     ids = classes.select("node", "doc_id")
     named = groups.join(ids, "node")
