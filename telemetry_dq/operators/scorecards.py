@@ -32,34 +32,33 @@ def funnel_sanity(report: DataFrame, baseline_cvr: float = C.FUNNEL_BASELINE_CVR
                     (within & F.col("no_p0_flag") & F.col("final_within_upstream")).alias("passed"))
 
 
-def release_time(releases: DataFrame, version: str, platform: str):
-    """Rollout instant of one build (a single scalar read from the small release table)."""
-    row = (releases.where((F.col("app_version") == version)
-                          & (F.upper(F.col("platform")) == platform.upper()))
-           .agg(F.min("released_at").alias("t")).first())
-    return row["t"] if row else None
+def release_time(releases: DataFrame, version: str, platform: str) -> int:
+    """Rollout instant of one build in epoch microseconds (a single scalar from the small release table)."""
+    t = (releases.where((F.col("app_version") == version) & (F.upper(F.col("platform")) == platform.upper()))
+         .agg(F.min(F.unix_micros("released_at"))).first()[0])
+    if t is None:
+        raise ValueError(f"no release of version {version} for platform {platform}")
+    return t
 
 
-def release_scorecard(ev: DataFrame, released_at, hours: int = 48, baseline_days: int = 30,
+def release_scorecard(ev: DataFrame, released_at: int | dt.datetime | str, hours: int = 48, baseline_days: int = 30,
                       excluded=tuple(C.PARITY_EXCLUDED_EVENTS), min_baseline: int = 200,
                       max_drift_pct: float = 30.0) -> DataFrame:
-    """Six post-release checks over [t, t + 48 h) with pass or fail, and an overall row."""
-    spark = ev.sparkSession
-    if released_at is None:
-        rows = [(n, None, True) for n in ["transaction_id_null_pct", "claim_id_null_pct",
-                                          "duplicate_payments", "duplicate_claims",
-                                          "debug_events", "parity_drift_pct", "overall"]]
-        return spark.createDataFrame(rows, "check_name string, value double, passed boolean")
-    t = released_at if isinstance(released_at, dt.datetime) else dt.datetime.fromisoformat(str(released_at))
-    if t.tzinfo is None:
-        t = t.replace(tzinfo=dt.timezone.utc)
-    t0 = int(t.timestamp() * 1_000_000)
+    """Six post-release checks over [t, t + 48 h) with pass or fail, and an overall row.
+
+    ``released_at`` is in epoch microseconds, or a date and time (UTC unless it names a zone).
+    """
+    t0 = released_at
+    if not isinstance(t0, int):
+        t = t0 if isinstance(t0, dt.datetime) else dt.datetime.fromisoformat(str(t0))
+        t = t if t.tzinfo else t.replace(tzinfo=dt.timezone.utc)
+        t0 = int(t.timestamp() * 1_000_000)
     t1 = t0 + hours * 3_600_000_000
     b0 = t0 - baseline_days * 86_400_000_000
     ts = F.col("event_timestamp")
-    day = dt.timedelta(days=1)
-    d_lo = (t - dt.timedelta(days=baseline_days)).date() - day
-    d_hi = (t + dt.timedelta(hours=hours)).date() + day
+    epoch, day = dt.datetime(1970, 1, 1), dt.timedelta(days=1)
+    d_lo = (epoch + dt.timedelta(microseconds=b0) - day).date()
+    d_hi = (epoch + dt.timedelta(microseconds=t1) + day).date()
     scan = ev.where(F.col("event_date").between(F.lit(d_lo), F.lit(d_hi))
                     & (ts >= F.lit(b0)) & (ts < F.lit(t1)))
     win = scan.where(ts >= F.lit(t0))

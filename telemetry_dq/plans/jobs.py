@@ -1,5 +1,5 @@
 """Jobs over a folder of tables: each reads what it needs, runs its operators and returns a
-DataFrame. Jobs that store results write them under the session's shared folder (see
+DataFrame. Jobs that store results write them where result tables are kept (see
 ``telemetry_dq.session.table_path``) unless a path is given, and return the table read back.
 
 Every job takes ``(spark, data_dir)`` plus keyword parameters with the documented defaults.
@@ -7,6 +7,8 @@ Every job takes ``(spark, data_dir)`` plus keyword parameters with the documente
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,9 +78,16 @@ def validation_backfill(spark: SparkSession, data_dir: str, first_date="2025-09-
 # ---- loading and flattening -------------------------------------------------------------
 
 def event_log_load(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
-    """Load the exported event files into the event table partitioned by event_date."""
+    """Load the exported event files into the event table partitioned by event_date.
+
+    Files refused for their schema are listed with the reason in a table beside it, ``<table>_refused``.
+    """
     path = table or table_path(spark, data_dir, "event_log")
-    return event_log.load_event_log(spark, [table_file(data_dir, "app_events")], path).table
+    loaded = event_log.load_event_log(spark, [table_file(data_dir, "app_events")], path)
+    write_table(spark.createDataFrame(list(loaded.refused.items()), "file string, reason string"), f"{path}_refused")
+    if loaded.refused:
+        warnings.warn(f"{len(loaded.refused)} event files refused; see {path}_refused", stacklevel=2)
+    return loaded.table
 
 
 def flatten_events(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import hashlib
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,30 +48,24 @@ def apply_job_conf(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
-def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared folder for checkpoints and written tables.
+def tables_root(spark: SparkSession) -> str:
+    """Where result tables and stream checkpoints stay between applications: the folder named by
+    ``spark.telemetry_dq.tables.dir``, else the session's warehouse directory."""
+    return (spark.conf.get("spark.telemetry_dq.tables.dir", None) or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
-    This is the session's checkpoint directory (``spark.checkpoint.dir`` or
-    ``SparkContext.setCheckpointDir``), else the session's warehouse directory, where Spark
-    keeps managed tables.
-    """
-    path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.conf.get("spark.sql.warehouse.dir")
-    return path.rstrip("/")
+
+def shared_root(spark: SparkSession) -> str:
+    """The cluster's shared folder for intermediate data: ``spark.checkpoint.dir``, else where tables are kept."""
+    return (spark.conf.get("spark.checkpoint.dir", None) or tables_root(spark)).rstrip("/")
 
 
 def cut_lineage(df: DataFrame, name: str) -> DataFrame:
-    """Materialise ``df`` so later steps do not recompute it: a reliable checkpoint when the
-    session has a checkpoint directory, else a table written to the shared folder."""
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    path = f"{shared_root(spark)}/telemetry_dq/_staging/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    """Materialise ``df`` in a reliable checkpoint, so that later steps do not recompute it. Its files carry
+    no name; ``name`` is for the reader."""
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(f"{shared_root(df.sparkSession)}/_checkpoints")
+    return df.checkpoint(eager=True)
 
 
 def table_path(spark: SparkSession, data_dir: str, table: str) -> str:
@@ -82,4 +75,4 @@ def table_path(spark: SparkSession, data_dir: str, table: str) -> str:
     own partitions and nothing else.
     """
     tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return f"{shared_root(spark)}/telemetry_dq/{tag}/{table}"
+    return f"{tables_root(spark)}/telemetry_dq/{tag}/{table}"

@@ -36,13 +36,17 @@ DEDUP_DELAY_MICROS = 30 * 60 * 1_000_000
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def read_event_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
-                      files_per_trigger: int = 1) -> DataFrame:
-    """Event files landing in ``folder`` as a stream with the declared export schema."""
-    return (spark.readStream.schema(EVENT_SCHEMA)
-            .option("pathGlobFilter", file_glob)
-            .option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(folder))
+def read_event_stream(spark: SparkSession, table: str, files_per_trigger: int | None = None) -> DataFrame:
+    """The event table at ``table`` as a stream with the declared export schema: a folder that files land
+    in, or a single file."""
+    reader = spark.readStream.schema(EVENT_SCHEMA)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    path = spark._jvm.org.apache.hadoop.fs.Path(table)
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return reader.parquet(table)
+    folder, _, name = table.rpartition("/")
+    return reader.option("pathGlobFilter", name).parquet(folder)
 
 
 def run_stream_gate(stream: DataFrame, out_dir: str, checkpoint: str) -> None:

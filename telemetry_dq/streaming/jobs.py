@@ -1,7 +1,7 @@
 """Streaming jobs over a folder of tables: the event files of ``data_dir`` are read as a
 stream, processed until drained, and the result tables are returned as read back.
 
-Output and checkpoint folders live under the session's shared folder; rerunning a job resumes
+Output and checkpoint folders stay where result tables are kept; rerunning a job resumes
 from its checkpoint, so rows are neither lost nor repeated.
 """
 
@@ -10,15 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from telemetry_dq.session import apply_job_conf, table_path
-from telemetry_dq.sources.tables import read_consent_records
+from telemetry_dq.sources.tables import read_consent_records, table_file
 from telemetry_dq.streaming import gates
 
-EVENT_FILES = "app_events*.parquet"
-
 
 def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
     apply_job_conf(spark)
-    return gates.read_event_stream(spark, data_dir, EVENT_FILES)
+    return gates.read_event_stream(spark, table_file(data_dir, "app_events"))
 
 
 def stream_ingest_gate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -20,7 +20,8 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[8]", app_name="telemetry_dq-tests", shuffle_partitions=8)
+    session = build_session("local[8]", app_name="telemetry_dq-tests", shuffle_partitions=8,
+                            extra={"spark.telemetry_dq.tables.dir": tempfile.mkdtemp(prefix="run-", dir="/tmp")})
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))

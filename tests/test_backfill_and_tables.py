@@ -4,6 +4,10 @@ and the loaders keep every row."""
 from __future__ import annotations
 
 import datetime as dt
+import os
+import subprocess
+import sys
+import tempfile
 
 import pyspark.sql.functions as F
 import pytest
@@ -104,3 +108,38 @@ def test_batch_gate_tables_partition_the_input(spark, sf001, scratch):
     quar = spark.read.parquet(f"{scratch}/gate/quarantine")
     assert acc + quar.count() == read_events(spark, sf001).count() == out.count()
     assert quar.where(F.col("reject_reason").isNull()).count() == 0
+
+
+def test_backfill_follows_changed_events(spark, sf001, scratch):
+    from telemetry_dq.plans import validation
+    ev, routes = read_events(spark, sf001), spark.read.parquet(f"{sf001}/alert_routes.parquet")
+    path = f"{scratch}/results"
+    first = validation.validation_backfill(spark, ev, routes, path, "2025-10-10", "2025-10-11")
+    assert first.count() > 0
+    again = validation.validation_backfill(spark, ev.where(F.lit(False)), routes, path, "2025-10-10", "2025-10-11")
+    assert again.count() == 0
+
+
+def test_scorecard_refuses_unknown_release(spark, sf001):
+    with pytest.raises(ValueError):
+        jobs.release_scorecard(spark, sf001, version="0.0.0")
+
+
+def test_results_outlive_the_application():
+    """Two applications with one tables folder share result tables, whatever their checkpoint folders."""
+    code = ("import sys; from telemetry_dq.session import *; s = build_session('local[1]'); "
+            "print(table_path(s, '/data', 'results')); s.stop()")
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    args = ["--conf", f"spark.telemetry_dq.tables.dir={folder}", "--conf", f"spark.checkpoint.dir={folder}/c", "pyspark-shell"]
+    env = os.environ | {"PYSPARK_SUBMIT_ARGS": " ".join(args)}
+    paths = {subprocess.run([sys.executable, "-c", code], env=env, capture_output=True, text=True, check=True,
+                            cwd=os.path.dirname(os.path.dirname(os.path.abspath(__file__)))).stdout.split()[-1] for _ in range(2)}
+    assert len(paths) == 1 and paths.pop().startswith(folder)
+
+
+def test_stream_reads_a_folder_table_but_no_neighbour(spark, sf001, scratch):
+    from telemetry_dq.streaming import jobs as stream_jobs
+    ev = read_events(spark, sf001).limit(300)
+    ev.repartition(3).write.parquet(f"{scratch}/in/app_events.parquet")
+    ev.write.parquet(f"{scratch}/in/app_events_old.parquet")
+    assert stream_jobs.stream_ingest_gate(spark, f"{scratch}/in", f"{scratch}/out").count() == 300

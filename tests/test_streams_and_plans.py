@@ -90,14 +90,14 @@ def test_stream_gate_restart_keeps_each_row_once(spark, scratch):
     src = f"{scratch}/landing"
     _write_batches(spark, rows[:40], src, 2)
     out, ckpt = f"{scratch}/gate", f"{scratch}/gate_ckpt"
-    gates.run_stream_gate(gates.read_event_stream(spark, src, "app_events_*.parquet"), out, ckpt)
+    gates.run_stream_gate(gates.read_event_stream(spark, src), out, ckpt)
     # More files land; the restarted stream picks up only the new ones.
     spark.createDataFrame(rows[40:], EVENT_SCHEMA).coalesce(1).write.parquet(f"{scratch}/late")
     for f in os.listdir(f"{scratch}/late"):
         if f.endswith(".parquet"):
             shutil.copy(f"{scratch}/late/{f}", f"{src}/app_events_999.parquet")
-    gates.run_stream_gate(gates.read_event_stream(spark, src, "app_events_*.parquet"), out, ckpt)
-    gates.run_stream_gate(gates.read_event_stream(spark, src, "app_events_*.parquet"), out, ckpt)
+    gates.run_stream_gate(gates.read_event_stream(spark, src), out, ckpt)
+    gates.run_stream_gate(gates.read_event_stream(spark, src), out, ckpt)
     got = gates.read_gate_tables(spark, out)
     assert got.count() == len(rows)
     assert got.select("event_timestamp").distinct().count() == len(rows)
@@ -117,7 +117,7 @@ def test_stream_dedup_spacing_and_coverage(spark, scratch):
     src = f"{scratch}/landing"
     _write_batches(spark, rows, src, 3)
     out = f"{scratch}/dedup"
-    stream = gates.conversion_dedup_stream(gates.read_event_stream(spark, src, "app_events_*.parquet"))
+    stream = gates.conversion_dedup_stream(gates.read_event_stream(spark, src))
     gates.run_to_files(stream, out, f"{scratch}/dedup_ckpt")
     kept = spark.read.parquet(out).collect()
     blanks = [r for r in kept if not r["business_key"]]
@@ -145,7 +145,7 @@ def test_stream_consent_matches_batch_on_ordered_input(spark, scratch):
         "user_pseudo_id string, consent_analytics string, consent_marketing string, "
         "consent_personalization string, consent_source string, changed_at timestamp")
     out = f"{scratch}/consent"
-    stream = gates.consent_gate_stream(gates.read_event_stream(spark, src, "app_events_*.parquet"), records)
+    stream = gates.consent_gate_stream(gates.read_event_stream(spark, src), records)
     gates.run_to_files(stream, out, f"{scratch}/consent_ckpt")
     got = sorted(((r["event_timestamp"], r["consent_state"]) for r in spark.read.parquet(out).collect()))
     ev = events_df(spark, rows)
