@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -60,12 +61,15 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def cut_lineage(df: DataFrame, name: str) -> DataFrame:
-    """Materialise ``df`` in a reliable checkpoint, so that later steps do not recompute it. Its files carry
-    no name; ``name`` is for the reader."""
-    context = df.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(f"{shared_root(df.sparkSession)}/_checkpoints")
-    return df.checkpoint(eager=True)
+    """Write ``df`` to a new folder of the shared one and read it back, so that later steps do not recompute it.
+
+    A checkpoint would compute its last stage twice and store rows uncompressed. The folder, which starts with
+    ``name``, stays: results that are still to be computed may need it.
+    """
+    spark = df.sparkSession
+    path = f"{spark.sparkContext.getCheckpointDir() or shared_root(spark)}/_steps/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def table_path(spark: SparkSession, data_dir: str, table: str) -> str:
