@@ -10,10 +10,11 @@ one task sorts one bucket at a time. Names are hashes of the strings, so no text
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,49 +78,49 @@ def _column(table: pa.Table, name: str) -> pa.Array:
     return pa.concat_arrays(table[name].chunks) if table[name].num_chunks else pa.array([], table.schema.field(name).type)
 
 
-def repeated_names(rows: DataFrame, names: Callable[[pa.Table], np.ndarray], bits: int) -> DataFrame:
-    """``(chunk, names)``: those names of each chunk that occur more than once in ``rows``.
+def _deal(chunk: int, names: np.ndarray, bits: int) -> pa.Table:
+    """The names of a chunk, one row for each bucket: every name once, and a mark if the chunk has it more often.
 
-    A chunk sends each of its names once, marked if it has it more often, so that a passage held by a large
-    part of all texts costs each bucket no more than one entry for each chunk.
+    So a passage held by a large part of all texts costs a bucket no more than one entry for each chunk.
     """
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _chunks(batches):
-            found, times = np.unique(names(table), return_counts=True)
-            cuts = np.searchsorted(found >> U(64 - bits), np.arange((1 << bits) + 1, dtype=U))
-            full = np.flatnonzero(np.diff(cuts))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(full, pa.int64()), pa.array([table["chunk"][0].as_py()] * len(full), pa.int64()),
-                 pa.array([found[cuts[b]:cuts[b + 1]].tobytes() for b in full], pa.binary()),
-                 pa.array([np.packbits(times[cuts[b]:cuts[b + 1]] > 1).tobytes() for b in full], pa.binary())],
-                names=["bucket", "chunk", "names", "often"])
-
-    def sort(table: pa.Table) -> pa.Table:
-        parts = [np.frombuffer(x.as_py(), U) for x in table["names"]]
-        often = [np.unpackbits(np.frombuffer(x.as_py(), np.uint8), count=len(p)) for x, p in zip(table["often"], parts)]
-        every = np.concatenate(parts)
-        order = np.argsort(every)
-        ranked = every[order]
-        same = np.concatenate([[False], ranked[1:] == ranked[:-1], [False]])
-        again = np.empty(len(every), bool)
-        again[order] = same[1:] | same[:-1]
-        again |= np.concatenate(often).astype(bool)
-        cuts = np.cumsum([0, *map(len, parts)])
-        kept = [p[again[lo:hi]].tobytes() for p, lo, hi in zip(parts, cuts[:-1], cuts[1:])]
-        return pa.table({"chunk": table["chunk"], "names": pa.array(kept, pa.binary())}).filter(pa.array([bool(k) for k in kept]))
-
-    return (rows.mapInArrow(send, "bucket long, chunk long, names binary, often binary")
-            .groupBy("bucket").applyInArrow(sort, "chunk long, names binary"))
-
-
-def _known(table: pa.Table) -> np.ndarray:
-    return np.sort(np.frombuffer(b"".join(x.as_py() for x in table["names"]), U))
-
-
-def _among(names: np.ndarray, known: np.ndarray) -> np.ndarray:
-    if not len(known):
-        return np.zeros(len(names), bool)
-    return known[np.minimum(np.searchsorted(known, names), len(known) - 1)] == names
+    found, times = np.unique(names, return_counts=True)
+    cuts = _bucket_cuts(found, bits)
+    full = np.flatnonzero(np.diff(cuts))
+    return pa.table({
+        "bucket": pa.array(full, pa.int64()), "chunk": pa.array([chunk] * len(full), pa.int64()),
+        "names": pa.array([found[cuts[b]:cuts[b + 1]].tobytes() for b in full], pa.binary()),
+        "often": pa.array([np.packbits(times[cuts[b]:cuts[b + 1]] > 1).tobytes() for b in full], pa.binary())})
+
+
+def _bucket_cuts(ranked: np.ndarray, bits: int) -> np.ndarray:
+    return np.searchsorted(ranked >> U(64 - bits), np.arange((1 << bits) + 1, dtype=U))
+
+
+def _sort_bucket(table: pa.Table) -> pa.Table:
+    """For each chunk, a bit for each name it sent: whether that name occurs more than once."""
+    parts = [np.frombuffer(x.as_py(), U) for x in table["names"]]
+    often = [np.unpackbits(np.frombuffer(x.as_py(), np.uint8), count=len(p)) for x, p in zip(table["often"], parts)]
+    every = np.concatenate(parts)
+    order = np.argsort(every)
+    ranked = every[order]
+    same = np.concatenate([[False], ranked[1:] == ranked[:-1], [False]])
+    again = np.empty(len(every), bool)
+    again[order] = same[1:] | same[:-1]
+    again |= np.concatenate(often).astype(bool)
+    cuts = np.cumsum([0, *map(len, parts)])
+    bits = [np.packbits(again[lo:hi]).tobytes() for lo, hi in zip(cuts[:-1], cuts[1:])]
+    return pa.table({"bucket": table["bucket"], "chunk": table["chunk"], "again": pa.array(bits, pa.binary())})
+
+
+def _repeated(names: np.ndarray, answers: pa.Table, bits: int) -> np.ndarray:
+    """Which of a chunk's names occur more than once, from the buckets' answers to what ``_deal`` sent them."""
+    found, place = np.unique(names, return_inverse=True)
+    cuts = _bucket_cuts(found, bits)
+    again = np.zeros(len(found), bool)
+    for bucket, answer in zip(answers["bucket"].to_pylist(), answers["again"]):
+        lo, hi = cuts[bucket], cuts[bucket + 1]
+        again[lo:hi] = np.unpackbits(np.frombuffer(answer.as_py(), np.uint8), count=hi - lo)
+    return again[place]
 
 
 def remove_repeated_passages(docs: DataFrame, length: int = 200) -> DataFrame:
@@ -133,35 +134,29 @@ def remove_repeated_passages(docs: DataFrame, length: int = 200) -> DataFrame:
     """
     short = length - PERIOD + 1
     rows = docs.select("doc_id", "text").withColumn("row", F.monotonically_increasing_id()).select(
-        F.shiftright("row", CHUNK_ROWS).alias("chunk"), "row", "doc_id", "text")
+        F.shiftright("row", CHUNK_ROWS).alias("chunk"), "doc_id", "text")
     total = rows.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     bits = max(4, math.ceil(math.log2(total / BUCKET_BYTES + 1)))
+    dealt, answered = "bucket long, chunk long, names binary, often binary", "bucket long, chunk long, again binary"
 
-    def sample_names(table: pa.Table) -> np.ndarray:
-        chunk = Chunk(_column(table, "text"))
-        return chunk.names(chunk.samples(length), short)
+    def sample_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _chunks(batches):
+            chunk = Chunk(_column(table, "text"))
+            yield from _deal(table["chunk"][0].as_py(), chunk.names(chunk.samples(length), short), bits).to_batches()
 
-    def candidates(chunk: Chunk, known: np.ndarray) -> np.ndarray:
+    def candidates(chunk: Chunk, answers: pa.Table) -> np.ndarray:
         samples = chunk.samples(length)
-        return chunk.near(samples[_among(chunk.names(samples, short), known)], length)
+        return chunk.near(samples[_repeated(chunk.names(samples, short), answers, bits)], length)
 
-    def mark(texts: pa.Table, found: pa.Table) -> pa.Table:
-        """Each text with the runs of positions to look at closer."""
-        texts = texts.sort_by("row")
+    def close_names(texts: pa.Table, answers: pa.Table) -> pa.Table:
         chunk = Chunk(_column(texts, "text"))
-        look = np.zeros(len(chunk.data) + 2, np.int8)
-        look[candidates(chunk, _known(found)) + 1] = 1
-        return texts.append_column("look", _runs(look, chunk.offsets))
-
-    def close_names(table: pa.Table) -> np.ndarray:
-        chunk = Chunk(_column(table, "text"))
-        return chunk.names(_positions(chunk, _column(table, "look")), length)
+        return _deal(texts["chunk"][0].as_py(), chunk.names(candidates(chunk, answers), length), bits)
 
-    def cut(texts: pa.Table, found: pa.Table) -> pa.Table:
-        texts = texts.sort_by("row")
+    def cut(texts: pa.Table, answers: pa.Table) -> pa.Table:
         chunk = Chunk(_column(texts, "text"))
-        at = _positions(chunk, _column(texts, "look"))
-        at = at[_among(chunk.names(at, length), _known(found))]
+        of_samples = answers["of_samples"].combine_chunks()
+        at = candidates(chunk, answers.filter(of_samples))
+        at = at[_repeated(chunk.names(at, length), answers.filter(pc.invert(of_samples)), bits)]
         edges = np.zeros(len(chunk.data) + 1, np.int32)
         np.add.at(edges, at, 1)
         np.add.at(edges, at + length, -1)
@@ -172,11 +167,11 @@ def remove_repeated_passages(docs: DataFrame, length: int = 200) -> DataFrame:
         kept = [chunk.data[lo:hi][stay[lo:hi]].tobytes() for lo, hi in zip(chunk.offsets[:-1], chunk.offsets[1:])]
         return pa.table({"doc_id": texts["doc_id"], "n_bytes": pa.array(chunk.sizes), "runs": runs, "kept": pa.array(kept, pa.binary())})
 
-    first = repeated_names(rows, sample_names, bits)
-    marked = cut_lineage(rows.groupBy("chunk").cogroup(first.groupBy("chunk")).applyInArrow(
-        lambda a, b: mark(a, b), "chunk long, row long, doc_id long, text string, look array<int>"), "marked")
-    second = repeated_names(marked.where(F.size("look") > 0), close_names, bits)
-    return marked.groupBy("chunk").cogroup(second.groupBy("chunk")).applyInArrow(
+    first = cut_lineage(rows.mapInArrow(sample_names, dealt).groupBy("bucket").applyInArrow(lambda names: _sort_bucket(names), answered), "samples")
+    second = (rows.groupBy("chunk").cogroup(first.groupBy("chunk")).applyInArrow(lambda a, b: close_names(a, b), dealt)
+              .groupBy("bucket").applyInArrow(lambda names: _sort_bucket(names), answered))
+    answers = first.withColumn("of_samples", F.lit(True)).unionAll(second.withColumn("of_samples", F.lit(False)))
+    return rows.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
         lambda a, b: cut(a, b), "doc_id long, n_bytes long, runs array<int>, kept binary").select(
         "doc_id", "n_bytes", F.filter("runs", lambda x, i: i % 2 == 0).alias("starts"),
         F.filter("runs", lambda x, i: i % 2 == 1).alias("ends"), "kept")
@@ -195,16 +190,6 @@ def _runs(mask: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(flat, pa.int32()))
 
 
-def _positions(chunk: Chunk, runs: pa.Array) -> np.ndarray:
-    """The positions within the runs, over all texts of the chunk."""
-    base = np.repeat(chunk.offsets[:-1], np.diff(runs.offsets.to_numpy()))
-    edges = runs.flatten().to_numpy() + base
-    steps = np.zeros(len(chunk.data) + 1, np.int32)
-    np.add.at(steps, edges[0::2], 1)
-    np.add.at(steps, edges[1::2], -1)
-    return np.flatnonzero(np.cumsum(steps[:-1]))
-
-
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What stays of every document once passages of 200 bytes that occur twice are gone."""
     cut = remove_repeated_passages(read_table(spark, data_dir, "documents"))
