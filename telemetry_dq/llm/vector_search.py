@@ -81,11 +81,12 @@ def top_products(index: tuple[DataFrame, int, float, np.ndarray], queries: DataF
     """``(query_id, rank, id, score)``: for each row of ``queries`` (``id``, ``vector``) the ``k`` rows of the index
     with the highest inner product, ties to the smaller id. Rows with the query's own id don't count.
 
-    Queries go to the tasks in blocks of fixed size, whatever their number. A task holds a run of the index. Pivot
-    by pivot a query starts at the annulus of its own distance and moves outwards on both sides. By the triangle
-    inequality a vector is at least as far from the query as their distances to the pivot differ, so a query stops
-    where that exceeds the distance of its ``k``-th best so far. Vectors of different lengths are compared as if
-    noughts followed the shorter. Repeated query ids each get their own rows.
+    Queries go to the tasks in blocks of fixed size, whatever their number. A task holds some runs of the index and
+    puts each batch in order of pivot and distance. Pivot by pivot a query starts at the annulus of its own distance
+    and moves outwards on both sides. By the triangle inequality a vector is at least as far from the query as their
+    distances to the pivot differ, so a query stops where that exceeds the distance of its ``k``-th best so far.
+    Vectors of different lengths are compared as if noughts followed the shorter. Repeated query ids each get their
+    own rows.
     """
     rows, width, longest, pivots = index
     spark = rows.sparkSession
@@ -101,7 +102,9 @@ def top_products(index: tuple[DataFrame, int, float, np.ndarray], queries: DataF
             who = np.full((len(own), k), np.iinfo(np.int64).max)
             for batch in batches:
                 at, gap, vec_id = (batch.column(i).to_numpy() for i in range(3))
-                y = _matrix(batch.column(3), width)
+                placed = np.lexsort((vec_id, gap, at))  # a task may read several files, in any order
+                at, gap, vec_id = at[placed], gap[placed], vec_id[placed]
+                y = _matrix(batch.column(3), width)[placed]
                 for pivot in np.unique(at):
                     lo, hi = np.searchsorted(at, [pivot, pivot + 1])
                     cuts = np.append(np.arange(lo, hi, ANNULUS), hi)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from telemetry_dq.llm import (decontamination, language, line_dedup, near_duplicates, packing, quality,
                               repeated_passages, toxicity, url_filter, vector_search)
+from telemetry_dq.session import cut_lineage
 
 SCHEMA = "doc_id long, text string, row string, found string, drop string"
 
@@ -103,6 +104,21 @@ def test_top_products_with_ties_and_odd_vectors(spark):
     assert sorted(map(tuple, found)) == [(0, 1, 1, 1), (0, 2, 2, 1), (0, 3, 3, 1), (2, 1, 5, 5), (2, 2, 8, 5), (2, 3, 11, 5)]
 
 
+def test_top_products_from_an_index_of_many_files(spark):
+    x = np.random.default_rng(3).integers(-20, 20, (6000, 6))
+    vectors = spark.createDataFrame([(i, v) for i, v in enumerate(x.tolist())], "vec_id long, vector array<long>")
+    index, *rest = vector_search.build_index(vectors, "vec_id", "vector")
+    order = ["pivot", "distance", "id"]
+    index = cut_lineage(index.repartitionByRange(40, *order).sortWithinPartitions(*order), "index")
+    found = {(r.query_id, r["rank"]): (r.id, r.score) for r in vector_search.top_products((index, *rest), index.where("id % 100 = 0"), 5).collect()}
+    expected = {}
+    for q in range(0, len(x), 100):
+        scores = x @ x[q]
+        best = [i for i in np.lexsort((np.arange(len(x)), -scores)) if i != q][:5]
+        expected.update({(q, n + 1): (i, scores[i]) for n, i in enumerate(best)})
+    assert found == expected
+
+
 def test_page_verdicts_equal_sql(spark, sf001):
     statement = open(os.path.join(os.path.dirname(url_filter.__file__), "page_verdicts.sql")).read()
     duckdb.sql(f"CREATE OR REPLACE VIEW pages AS SELECT * FROM '{sf001}/pages.parquet'")
