@@ -196,11 +196,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 def without_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one row of each near-duplicate group, and the same columns.
 
-    Rows are told apart by their place in the table, so repeated ids and null ids do no harm; ``docs``
-    must be a stored table, whose rows come in the same order each time it is read.
+    Rows are told apart by a number of their own, so repeated ids and null ids do no harm. The numbered rows are
+    stored first: numbers made anew at each read would depend on how the files are split over tasks.
     """
     row = free_name(docs, "row")
-    numbered = docs.withColumn(row, F.monotonically_increasing_id())
+    numbered = cut_lineage(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
     groups = near_duplicates(numbered.select(F.col(row).alias("doc_id"), "text"), width, percent)
     extra = cut_lineage(groups.where(~F.col("kept")).select(F.col("doc_id").alias(row)), "extra")
     return numbered.join(bounded_broadcast(extra, BROADCAST_ROWS), row, "left_anti").select(*docs.columns)

@@ -10,7 +10,6 @@ one task sorts one bucket at a time. Names are hashes of the strings, so no text
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -58,22 +57,6 @@ class Chunk:
         return np.flatnonzero((total[PERIOD:-1] > total[:-PERIOD - 1]) & (self.left >= length))
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """The rows of each chunk together; the first column names the chunk."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        ids = batch.column(0).to_numpy()
-        cuts = [0, *(np.flatnonzero(ids[1:] != ids[:-1]) + 1).tolist(), len(ids)]
-        for lo, hi in zip(cuts[:-1], cuts[1:]):
-            if held and held[0].column(0)[0].as_py() != ids[lo]:
-                yield pa.Table.from_batches(held).combine_chunks()
-                held = []
-            if hi > lo:
-                held.append(batch.slice(lo, hi - lo))
-    if held:
-        yield pa.Table.from_batches(held).combine_chunks()
-
-
 def _column(table: pa.Table, name: str) -> pa.Array:
     return pa.concat_arrays(table[name].chunks) if table[name].num_chunks else pa.array([], table.schema.field(name).type)
 
@@ -129,20 +112,19 @@ def remove_repeated_passages(docs: DataFrame, length: int = 200) -> DataFrame:
     One row per row of ``docs`` (``doc_id``, ``text``): ``doc_id``, ``n_bytes``, ``starts`` and ``ends`` of the removed
     runs, and ``kept``, the other bytes in order (a run may end within a character). Texts are judged as UTF-8 as
     they came, so every copy of a passage goes, overlapping copies within a text included; none reaches from one
-    text into the next. A null text is empty. Repeated rows are copies of one another. ``docs`` must be a stored
-    table, whose rows come in the same order each time it is read; ``length`` must exceed ``PERIOD``.
+    text into the next. A null text is empty. Repeated rows are copies of one another. ``length`` must exceed
+    ``PERIOD``. The rows are stored with their chunks first, since every pass must find the same texts in a chunk.
     """
     short = length - PERIOD + 1
-    rows = docs.select("doc_id", "text").withColumn("row", F.monotonically_increasing_id()).select(
-        F.shiftright("row", CHUNK_ROWS).alias("chunk"), "doc_id", "text")
+    rows = cut_lineage(docs.select("doc_id", "text").withColumn("row", F.monotonically_increasing_id()).select(
+        F.shiftright("row", CHUNK_ROWS).alias("chunk"), "doc_id", "text"), "chunks")
     total = rows.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     bits = max(4, math.ceil(math.log2(total / BUCKET_BYTES + 1)))
     dealt, answered = "bucket long, chunk long, names binary, often binary", "bucket long, chunk long, again binary"
 
-    def sample_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _chunks(batches):
-            chunk = Chunk(_column(table, "text"))
-            yield from _deal(table["chunk"][0].as_py(), chunk.names(chunk.samples(length), short), bits).to_batches()
+    def sample_names(texts: pa.Table) -> pa.Table:
+        chunk = Chunk(_column(texts, "text"))
+        return _deal(texts["chunk"][0].as_py(), chunk.names(chunk.samples(length), short), bits)
 
     def candidates(chunk: Chunk, answers: pa.Table) -> np.ndarray:
         samples = chunk.samples(length)
@@ -167,7 +149,8 @@ def remove_repeated_passages(docs: DataFrame, length: int = 200) -> DataFrame:
         kept = [chunk.data[lo:hi][stay[lo:hi]].tobytes() for lo, hi in zip(chunk.offsets[:-1], chunk.offsets[1:])]
         return pa.table({"doc_id": texts["doc_id"], "n_bytes": pa.array(chunk.sizes), "runs": runs, "kept": pa.array(kept, pa.binary())})
 
-    first = cut_lineage(rows.mapInArrow(sample_names, dealt).groupBy("bucket").applyInArrow(lambda names: _sort_bucket(names), answered), "samples")
+    first = cut_lineage(rows.groupBy("chunk").applyInArrow(lambda texts: sample_names(texts), dealt)  # a file may be split within a chunk
+                        .groupBy("bucket").applyInArrow(lambda names: _sort_bucket(names), answered), "samples")
     second = (rows.groupBy("chunk").cogroup(first.groupBy("chunk")).applyInArrow(lambda a, b: close_names(a, b), dealt)
               .groupBy("bucket").applyInArrow(lambda names: _sort_bucket(names), answered))
     answers = first.withColumn("of_samples", F.lit(True)).unionAll(second.withColumn("of_samples", F.lit(False)))

@@ -96,6 +96,25 @@ def test_repeated_passages_equal_brute_force(docs):
     assert Counter((r.doc_id, bytes(r.kept)) for r in found) == expected
 
 
+@pytest.mark.parametrize("operator", [near_duplicates.without_near_duplicates, repeated_passages.remove_repeated_passages])
+def test_rows_keep_their_numbers_when_files_are_split_anew(spark, scratch, operator):
+    rng = random.Random(8)
+    texts = [" ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(60)) for _ in range(60)]
+    spark.createDataFrame(list(enumerate(texts + texts[:20])), "doc_id long, text string").repartition(20).write.parquet(f"{scratch}/docs")
+    stored = spark.read.parquet(f"{scratch}/docs")
+    try:
+        spark.conf.set("spark.sql.files.minPartitionNum", "1")
+        out = operator(stored)
+        spark.conf.set("spark.sql.files.minPartitionNum", "20")
+        rows = out.collect()
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+    if "kept" in out.columns:
+        assert {r.doc_id: r.kept.decode() for r in rows} == {i: "" if i % 60 < 20 else t for i, t in enumerate(texts + texts[:20])}
+    else:
+        assert sorted(r.text for r in rows) == sorted(texts)
+
+
 def test_top_products_with_ties_and_odd_vectors(spark):
     rows = [(i, [float(i % 3), 1.0]) for i in range(60)] + [(60, None), (61, [None, 1.0]), (62, [float("nan"), 1.0]), (63, [])]
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>").select("vec_id", vector_search.quantised(scale=1).alias("vector"))
