@@ -64,6 +64,24 @@ def test_repeated_lines_go_but_one(docs):
     assert all(n == 1 for line, n in lines.items() if line)
 
 
+def _near_copies(letters, size, n, gap):
+    """Lines of ``n`` words of ``size`` letters, and a copy of each with one word changed: edit similarity is above 0.8."""
+    rng = random.Random(n)
+    lines = [["".join(rng.choices(letters, k=size)) for _ in range(n)] for _ in range(300)]
+    copies = [[*line[:n // 2], "".join(rng.choices(letters, k=size)), *line[n // 2 + 1:]] for line in lines]
+    return [gap.join(x) for x in lines + copies]
+
+
+@pytest.mark.parametrize("letters, size, n, gap, least", [
+    ("abcdefghijklmnop", 8, 10, " ", 0.3), ("abcdefghijklmnop", 8, 30, " ", 0.7)])
+def test_lines_with_one_changed_word(spark, letters, size, n, gap, least):
+    lines = _near_copies(letters, size, n, gap)
+    kept = line_dedup.without_repeated_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")).count()
+    recall = (len(lines) - kept) / (len(lines) // 2)
+    print(f"recall {recall:.2f}")
+    assert least <= recall <= 1
+
+
 def test_benchmark_windows(spark, docs):
     long = _rows()[2][1]
     items = spark.createDataFrame([(1, " ".join(long.split()[5:25])), (2, "ONE, two"), (3, None), (4, "")], "item_id long, text string")
