@@ -39,24 +39,24 @@ def segments(at: list[int], scores: list[float], plain: float = PLAIN) -> list[t
     ``at`` are the positions of the words with a score above nought; all others score ``plain``. No segment
     can grow or shrink without losing, and none touches another.
     """
-    found: list[tuple[int, int, float, float]] = []  # start, end, total before it, total after it
+    # Start, end, total before it, total after it, and the last earlier segment with a lower total before it.
+    found: list[tuple[int, int, float, float, int]] = []
     total, last = 0.0, -1
     for position, score in zip(at, scores):
         before = total + plain * (position - last - 1)
         total, last = before + score, position
         start, left, right = position, before, total
+        k = len(found) - 1
         while True:
-            k = len(found) - 1
-            below = []
             while k >= 0 and found[k][2] >= left:
-                below.append(k)
-                k -= 1
+                k = found[k][4]  # those between lie no lower
             if k < 0 or found[k][3] >= right:
-                found.append((start, position + 1, left, right))
+                found.append((start, position + 1, left, right, k))
                 break
-            start, left = found[k][0], found[k][2]
+            start, _, left, _, lower = found[k]
             del found[k:]
-    return [(start, end, right - left) for start, end, left, right in found]
+            k = lower
+    return [(start, end, right - left) for start, end, left, right, _ in found]
 
 
 def _scan(model: ToxicityModel, column: pa.Array) -> Iterator[tuple[float, list[tuple[int, int, float]]]]:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 from collections import Counter
 
 import duckdb
@@ -170,6 +171,14 @@ def test_held_out_accuracy(spark, job, label, least):
     assert scored.agg(F.avg((F.col("predicted") == F.col(label)).cast("int"))).first()[0] >= least
 
 
+def test_segments_of_a_long_text_take_linear_time():
+    n = 30_000
+    began = time.process_time()
+    found = toxicity.segments(list(range(0, 100 * n, 100)), [1.0] * n, plain=-1.0)
+    assert found == [(at, at + 1, 1.0) for at in range(0, 100 * n, 100)]
+    assert time.process_time() - began < 5
+
+
 def test_languages(spark, sf001, docs):
     known = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang")
     found = language.document_languages(spark, sf001).join(known, "doc_id").where("held_out")
