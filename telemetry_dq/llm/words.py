@@ -16,7 +16,7 @@ import pyarrow as pa
 
 U = np.uint64
 BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
-CHUNK_BYTES = 4 << 20      # texts are handled in chunks of about this many bytes
+CHUNK_BYTES = 1 << 20      # texts are handled in chunks of about this many bytes
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -41,7 +41,7 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    size = CHUNK_BYTES * 2
+    size = CHUNK_BYTES + CHUNK_BYTES // 8  # one table serves all chunks but those of longer texts
     while size < n:
         size *= 2
     return _powers(size)
@@ -75,11 +75,11 @@ def byte_chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[in
         row = last
 
 
-def fold_table(is_word) -> np.ndarray:
+def fold_table(is_word, lower: bool = True) -> np.ndarray:
     """For each byte its lower-case form (A-Z only), or 0 where it separates words."""
     table = np.zeros(256, dtype=np.uint8)
     for b in range(256):
-        low = b + 32 if 65 <= b <= 90 else b
+        low = b + 32 if lower and 65 <= b <= 90 else b
         if is_word(low):
             table[b] = low
     return table
@@ -87,6 +87,8 @@ def fold_table(is_word) -> np.ndarray:
 
 # Anything but ASCII white space belongs to a word.
 SPACED = fold_table(lambda b: b not in (0x20, *range(0x09, 0x0E)) and b != 0)
+# The same with every letter as it is.
+EXACT = fold_table(lambda b: b not in (0x20, *range(0x09, 0x0E)) and b != 0, lower=False)
 # ASCII letters and digits and everything beyond ASCII belong to a word.
 ALNUM = fold_table(lambda b: 48 <= b <= 57 or 97 <= b <= 122 or b >= 128)
 
@@ -100,7 +102,7 @@ class Words:
     def __init__(self, data: np.ndarray, offsets: np.ndarray, table: np.ndarray):
         folded = table[data]
         inside = folded != 0
-        if table is SPACED:
+        if table is not ALNUM:
             inside |= data == 0  # a NUL byte is an ordinary character
         edge = np.ones(len(data) + 1, dtype=bool)  # a word cannot run on past this point
         edge[1:-1] = inside[1:] != inside[:-1]
