@@ -49,13 +49,15 @@ def consent_facts(ev: DataFrame, records: DataFrame | None = None) -> DataFrame:
                    .select("user_pseudo_id", F.col("event_timestamp").alias("fact_ts"),
                            value.alias("consent"))
                    .where(F.col("consent").isNotNull()))
-    if records is None:
-        return from_events
-    stored = records.select("user_pseudo_id", micros(F.col("changed_at")).alias("fact_ts"),
-                            F.col("consent_analytics").alias("consent"))
-    return from_events.unionByName(
-        stored.where(F.col("user_pseudo_id").isNotNull() & F.col("consent").isNotNull()
-                     & F.col("fact_ts").isNotNull()))
+    return from_events if records is None else from_events.unionByName(stored_facts(records))
+
+
+def stored_facts(records: DataFrame) -> DataFrame:
+    """Facts of the stored consent history; rows without a device, time or answer give none."""
+    return (records.select("user_pseudo_id", micros(F.col("changed_at")).alias("fact_ts"),
+                           F.col("consent_analytics").alias("consent"))
+            .where(F.col("user_pseudo_id").isNotNull() & F.col("consent").isNotNull()
+                   & F.col("fact_ts").isNotNull()))
 
 
 def _fact_struct(ts, consent):

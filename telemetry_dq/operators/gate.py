@@ -18,6 +18,8 @@ from telemetry_dq.sources.tables import EVENT_KEY_COLUMNS, bounded_broadcast
 # Row identity of the per-event gate outputs that hold one event name only.
 GATED_ROW_COLUMNS = ["event_date", "event_timestamp", "user_pseudo_id", "received_at"]
 
+CONSENT_GATE_COLUMNS = EVENT_KEY_COLUMNS + ["consent_state", "accepted"]
+
 CLAIM_REQUIRED = ["user_id", "claim_id", "claim_type"]
 PAYMENT_REQUIRED = ["user_id", "transaction_id", "amount", "currency", "payment_method"]
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,8 +55,15 @@ def tables_root(spark: SparkSession) -> str:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared folder for intermediate data: ``spark.checkpoint.dir``, else where tables are kept."""
-    return (spark.conf.get("spark.checkpoint.dir", None) or tables_root(spark)).rstrip("/")
+    """The cluster's shared folder for intermediate data: ``spark.checkpoint.dir``, else where tables are kept.
+
+    On a cluster one of the settings must name it: the default warehouse is a folder on the driver's machine.
+    """
+    named = [spark.conf.get(key, None) for key in ("spark.checkpoint.dir", "spark.telemetry_dq.tables.dir")]
+    conf = spark.sparkContext.getConf()
+    if not any(named) and not conf.contains("spark.sql.warehouse.dir") and not conf.get("spark.master", "").startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    return (named[0] or tables_root(spark)).rstrip("/")
 
 
 def cut_lineage(df: DataFrame, name: str) -> DataFrame:
@@ -72,11 +78,18 @@ def cut_lineage(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` in full, with its file system; a relative one starts from that system's working folder."""
+    hadoop = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(hadoop).toString()
+
+
 def table_path(spark: SparkSession, data_dir: str, table: str) -> str:
     """Default location of a result table derived from the tables in ``data_dir``.
 
     Tables built from different inputs live apart, so a rerun on the same input replaces its
-    own partitions and nothing else.
+    own partitions and nothing else. The same folder always gives the same location, however it is
+    written and wherever the application was started.
     """
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    tag = hashlib.sha1(qualified(spark, data_dir).encode()).hexdigest()[:12]
     return f"{tables_root(spark)}/telemetry_dq/{tag}/{table}"

@@ -1,47 +1,42 @@
 """Structured Streaming versions of the ingest gate, the consent gate and conversion dedup.
 
-Each stream reads event files as they land, checkpoints its progress, and writes through a
-sink that is exactly-once across restarts:
+Each stream reads event files as they land, a bounded number at a time, and hands every micro-batch to the
+operators that also serve whole tables. A batch writes into ``batch_id=<n>`` folders with overwrite, so one that is
+run again after a failure replaces its own output instead of adding to it.
 
-* the ingest gate writes each micro-batch into ``batch_id=<n>`` folders of its accepted and
-  quarantine tables with overwrite, so a batch replayed after a failure replaces its own
-  output instead of adding to it;
-* dedup and the consent gate use Spark's file sink, whose commit log ignores replays.
-
-The per-row tests are the batch gate's column expressions; keyed state lives in Spark's state
-store through ``applyInPandasWithState``.
+What a stream must remember between batches is a table as well: the consent facts seen so far, and the
+conversions kept so far. Both grow on storage, not in memory, and are read for the devices and times at hand.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import sys
+import hashlib
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from telemetry_dq.functions.params import micros, not_blank, s
-from telemetry_dq.operators.consent import is_custom
-from telemetry_dq.operators.gate import gate_events
+from telemetry_dq.functions.params import blank, not_blank, s
+from telemetry_dq.operators.consent import consent_facts, consent_state, stored_facts
+from telemetry_dq.operators.gate import consent_gate, gate_events
+from telemetry_dq.operators.ordering import previous_in_key
 from telemetry_dq.sources.tables import EVENT_KEY_COLUMNS, EVENT_SCHEMA
 
 DEDUP_DELAY_MICROS = 30 * 60 * 1_000_000
+FILES_PER_BATCH = 64
+
+FACTS_SCHEMA = "user_pseudo_id string, fact_ts bigint, consent string, batch_id bigint"
+
 
-# The state functions below run in Python workers; ship their code with the task so workers
-# need no installed copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+def _landed(spark: SparkSession, table: str) -> list:
+    path = spark._jvm.org.apache.hadoop.fs.Path(table)
+    return list(path.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(path))
 
 
-def read_event_stream(spark: SparkSession, table: str, files_per_trigger: int | None = None) -> DataFrame:
+def read_event_stream(spark: SparkSession, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The event table at ``table`` as a stream with the declared export schema: a folder that files land
     in, or a single file."""
-    reader = spark.readStream.schema(EVENT_SCHEMA)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(EVENT_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
     path = spark._jvm.org.apache.hadoop.fs.Path(table)
     if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
         return reader.parquet(table)
@@ -49,11 +44,26 @@ def read_event_stream(spark: SparkSession, table: str, files_per_trigger: int |
     return reader.option("pathGlobFilter", name).parquet(folder)
 
 
+def landing_id(spark: SparkSession, table: str) -> str:
+    """A name for what has landed at ``table``: it stays while files are added and changes when the table is written anew.
+
+    It comes from the oldest file. Results and checkpoint of a stream are kept under it, so that a table
+    that was replaced is read from the start instead of being added to the rows of the old one.
+    """
+    files = [(f.getModificationTime(), f.getPath().toString(), f.getLen()) for f in _landed(spark, table)
+             if not f.getPath().getName().startswith(("_", "."))]
+    return hashlib.sha1(repr(min(files, default=None)).encode()).hexdigest()[:12]
+
+
+def _drain(stream: DataFrame, checkpoint: str, write_batch: Callable[[DataFrame, int], None]) -> None:
+    """Run ``write_batch`` on all that has landed and not been processed yet."""
+    (stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+     .trigger(availableNow=True).start().awaitTermination())
+
+
 def run_stream_gate(stream: DataFrame, out_dir: str, checkpoint: str) -> None:
     """Validate arriving events and write accepted and quarantine tables until the input is
     drained (``availableNow``). Safe to stop and restart from ``checkpoint``."""
-    judged = gate_events(events=stream, use_consent=False)
-
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         (batch.where(F.col("accepted")).drop("reject_reason")
@@ -62,10 +72,7 @@ def run_stream_gate(stream: DataFrame, out_dir: str, checkpoint: str) -> None:
          .write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch_id={batch_id}"))
         batch.unpersist()
 
-    query = (judged.writeStream.foreachBatch(write_batch)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    _drain(gate_events(events=stream, use_consent=False), checkpoint, write_batch)
 
 
 def read_gate_tables(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -80,128 +87,70 @@ def read_gate_tables(spark: SparkSession, out_dir: str) -> DataFrame:
 
 DEDUP_COLUMNS = ["event_date", "event_timestamp", "event_name", "user_pseudo_id",
                  "business_key", "received_at"]
-DEDUP_SCHEMA = ("event_date date, event_timestamp bigint, event_name string, "
-                "user_pseudo_id string, business_key string, received_at timestamp")
-
-
-def _keep_spaced(delay: int):
-    def fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        kept = [int(x) for x in state.get[0].split(",") if x] if state.exists else []
-        pdf = pd.concat(list(batches), ignore_index=True)
-        pdf = pdf.sort_values(["event_timestamp", "received_at"], kind="stable")
-        keep = []
-        for t in pdf["event_timestamp"].tolist():
-            ok = all(abs(t - k) > delay for k in kept)
-            keep.append(ok)
-            if ok:
-                kept.append(t)
-        state.update((",".join(str(k) for k in sorted(kept)),))
-        out = pdf[keep]
-        if len(out):
-            yield out[DEDUP_COLUMNS]
-    return fn
-
-
-def conversion_dedup_stream(stream: DataFrame, delay_micros: int = DEDUP_DELAY_MICROS) -> DataFrame:
-    """Drop repeated conversions: per (event_name, business_key) a row is kept only when no
-    kept row lies within ``delay_micros`` of its event time. Blank keys pass unchanged.
-
-    The state per key is the list of kept event times (more than ``delay`` apart, so short).
-    """
+
+
+def conversions(ev: DataFrame) -> DataFrame:
+    """Completed payments and submitted claims with the key that should be unique."""
     name = F.col("event_name")
     key = F.when(name == "payment_completed", s("transaction_id")).otherwise(s("claim_id"))
-    conv = (stream.where(name.isin("payment_completed", "claim_submitted"))
+    return (ev.where(name.isin("payment_completed", "claim_submitted"))
             .withColumn("business_key", key).select(*DEDUP_COLUMNS))
-    keyed = conv.where(not_blank(F.col("business_key")))
-    blank_keys = conv.where(~not_blank(F.col("business_key")) | F.col("business_key").isNull())
-    deduped = (keyed.groupBy("event_name", "business_key")
-               .applyInPandasWithState(_keep_spaced(delay_micros), DEDUP_SCHEMA, "kept string",
-                                       "append", GroupStateTimeout.NoTimeout))
-    return deduped.unionByName(blank_keys)
+
+
+def spaced_conversions(rows: DataFrame, kept: DataFrame | None = None, delay_micros: int = DEDUP_DELAY_MICROS) -> DataFrame:
+    """Drop repeated conversions from ``rows``, given those ``kept`` before.
+
+    Of each (event_name, business_key) a row stays if its previous copy is more than ``delay_micros`` older, and if
+    no row kept before lies within the delay on either side. So any two kept rows are further apart than that, and
+    every key keeps one. Rows with a blank key all stay. Copies of one key are spread over tasks by time.
+    """
+    keys = ["event_name", "business_key"]
+    keyed = previous_in_key(rows.where(not_blank(F.col("business_key"))), keys, ["event_timestamp", "received_at", "user_pseudo_id"])
+    first = keyed.where(F.col("is_first") | (F.col("event_timestamp") - F.col("prev_ts") > delay_micros)).select(*rows.columns)
+    if kept is not None:
+        cell = F.floor(F.col("event_timestamp") / F.lit(delay_micros))
+        near = kept.select(*keys, F.col("event_timestamp").alias("kept_ts"), F.explode(F.array(cell - 1, cell, cell + 1)).alias("cell"))
+        first = first.withColumn("cell", cell)
+        same = [first[c] == near[c] for c in (*keys, "cell")]
+        first = first.join(near, [*same, F.abs(first["event_timestamp"] - near["kept_ts"]) <= delay_micros], "left_anti").drop("cell")
+    return first.unionByName(rows.where(blank(F.col("business_key"))))
+
+
+def run_conversion_dedup(stream: DataFrame, out_dir: str, checkpoint: str, delay_micros: int = DEDUP_DELAY_MICROS) -> None:
+    """Write the conversions that stay to ``out_dir``; each batch is compared with what earlier ones kept."""
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        kept = None
+        first, last = batch.agg(F.min("event_timestamp"), F.max("event_timestamp")).first()
+        if batch_id and first is not None:
+            kept = (batch.sparkSession.read.parquet(out_dir).where(F.col("batch_id") < batch_id)
+                    .where(F.col("event_timestamp").between(first - delay_micros, last + delay_micros)))
+        spaced_conversions(batch, kept, delay_micros).write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+        batch.unpersist()
+
+    _drain(conversions(stream), checkpoint, write_batch)
 
 
 # ---- consent gate ------------------------------------------------------------------------
 
-CONSENT_OUT_SCHEMA = ("event_date date, event_timestamp bigint, event_name string, "
-                      "user_pseudo_id string, received_at timestamp, consent_state string, "
-                      "accepted boolean")
-
-
-def _later(a, b):
-    """The fact in force of two (time, denied, value) facts: later time, denial on a tie."""
-    if a is None:
-        return b
-    if b is None:
-        return a
-    return a if (a[0], a[1]) >= (b[0], b[1]) else b
-
-
-def _consent_fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    cur = tuple(state.get) if state.exists else None
-    cur = cur if cur and cur[0] is not None else None
-    pdf = pd.concat(list(batches), ignore_index=True)
-    pdf = pdf.sort_values(["event_timestamp", "fact_order"], kind="stable")
-    states, accepted = [], []
-    for row in pdf.itertuples(index=False):
-        if row.fact_value is not None and isinstance(row.fact_value, str):
-            cur = _later(cur, (int(row.event_timestamp), row.fact_value == "denied",
-                               row.fact_value))
-        t = int(row.event_timestamp)
-        stored = None
-        hist = row.history_facts
-        if hist is not None:
-            for h in hist:
-                if h["t"] <= t:
-                    stored = _later(stored, (int(h["t"]), bool(h["d"]), h["v"]))
-        in_force = _later(cur if cur and cur[0] <= t else None, stored)
-        value = in_force[2] if in_force else "unknown"
-        states.append(value)
-        accepted.append(bool(not row.custom_event or value == "granted"))
-    if cur is not None:
-        state.update(cur)
-    out = pdf[["event_date", "event_timestamp", "event_name", "user_pseudo_id", "received_at"]].copy()
-    out["consent_state"] = states
-    out["accepted"] = accepted
-    yield out
-
-
-def consent_gate_stream(stream: DataFrame, records: DataFrame) -> DataFrame:
-    """Keep each device's consent across micro-batches and pass or block its custom events.
-
-    Stored consent history is joined to the stream per device (stream-static join); facts
-    from consent events update the device's state in event-time order within each batch. A
-    decision is not retracted when a consent event arrives after the events it would cover.
+def run_consent_gate(stream: DataFrame, records: DataFrame, out_dir: str, checkpoint: str) -> None:
+    """Pass or block custom events as they arrive, and write all events with their decision to ``out_dir/rows``.
+
+    The consent facts of each batch are added to ``out_dir/facts``. An event is judged by the latest fact at or
+    before its own time, whether that came with this batch, with an earlier one or from the stored history
+    ``records``; so an event that arrives late still sees the consent of its moment. A decision isn't taken back when
+    a fact arrives after the events that it covers.
     """
-    history = (records.where(F.col("user_pseudo_id").isNotNull() & F.col("changed_at").isNotNull()
-                             & F.col("consent_analytics").isNotNull())
-               .select("user_pseudo_id", F.struct(
-                   micros(F.col("changed_at")).alias("t"),
-                   (F.col("consent_analytics") == "denied").alias("d"),
-                   F.col("consent_analytics").alias("v")).alias("_h"))
-               .groupBy("user_pseudo_id").agg(F.collect_list("_h").alias("history_facts")))
-    name = F.col("event_name")
-    value = (F.when(name == "consent_granted", F.lit("granted"))
-             .when(name == "consent_declined", F.lit("denied"))
-             .when((name == "consent_updated")
-                   & s("consent_analytics").isin("granted", "denied"), s("consent_analytics")))
-    rows = stream.select(*EVENT_KEY_COLUMNS, value.alias("fact_value"),
-                         F.when(value.isNull(), 2).when(value == "denied", 1).otherwise(0)
-                         .alias("fact_order"),
-                         is_custom().alias("custom_event"))
-    keyed = rows.where(F.col("user_pseudo_id").isNotNull()).join(history, "user_pseudo_id", "left")
-    nulls = (rows.where(F.col("user_pseudo_id").isNull())
-             .select(*EVENT_KEY_COLUMNS, F.lit("unknown").alias("consent_state"),
-                     (~F.col("custom_event")).alias("accepted")))
-    gated = (keyed.groupBy("user_pseudo_id")
-             .applyInPandasWithState(_consent_fn, CONSENT_OUT_SCHEMA,
-                                     "t bigint, d boolean, v string", "append",
-                                     GroupStateTimeout.NoTimeout))
-    return gated.unionByName(nulls)
-
-
-def run_to_files(df: DataFrame, out_path: str, checkpoint: str) -> None:
-    """Drain a stream into a Parquet table with Spark's exactly-once file sink."""
-    query = (df.writeStream.format("parquet").option("path", out_path)
-             .option("checkpointLocation", checkpoint).outputMode("append")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch = batch.persist()
+        consent_facts(batch).write.mode("overwrite").parquet(f"{out_dir}/facts/batch_id={batch_id}")
+        seen = (spark.read.schema(FACTS_SCHEMA).parquet(f"{out_dir}/facts").where(F.col("batch_id") <= batch_id)
+                .drop("batch_id"))
+        devices = batch.select("user_pseudo_id").distinct()
+        facts = seen.unionByName(stored_facts(records)).join(devices, "user_pseudo_id", "left_semi")
+        judged = consent_gate(consent_state(batch.select(*EVENT_KEY_COLUMNS), facts))
+        judged.write.mode("overwrite").parquet(f"{out_dir}/rows/batch_id={batch_id}")
+        batch.unpersist()
+
+    _drain(stream, checkpoint, write_batch)

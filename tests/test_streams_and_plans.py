@@ -5,16 +5,20 @@ All rows are made up for the tests.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import random
 import shutil
 
 import pytest
+from pyspark.sql import functions as F
 
 from telemetry_dq.operators import checks, consent, rules
-from telemetry_dq.operators.gate import gate_events
+from telemetry_dq.operators.gate import consent_gate, gate_events
+from telemetry_dq.session import table_path
 from telemetry_dq.sources.tables import EVENT_SCHEMA
 from telemetry_dq.streaming import gates
+from telemetry_dq.streaming import jobs as stream_jobs
 from tests.helpers import BASE_US, event, events_df
 
 
@@ -117,8 +121,7 @@ def test_stream_dedup_spacing_and_coverage(spark, scratch):
     src = f"{scratch}/landing"
     _write_batches(spark, rows, src, 3)
     out = f"{scratch}/dedup"
-    stream = gates.conversion_dedup_stream(gates.read_event_stream(spark, src))
-    gates.run_to_files(stream, out, f"{scratch}/dedup_ckpt")
+    gates.run_conversion_dedup(gates.read_event_stream(spark, src, files_per_batch=1), out, f"{scratch}/dedup_ckpt")
     kept = spark.read.parquet(out).collect()
     blanks = [r for r in kept if not r["business_key"]]
     assert len(blanks) == 2
@@ -132,26 +135,77 @@ def test_stream_dedup_spacing_and_coverage(spark, scratch):
         assert all(b - a > gates.DEDUP_DELAY_MICROS for a, b in zip(ts, ts[1:]))
 
 
+RECORDS = ("user_pseudo_id string, consent_analytics string, consent_marketing string, "
+           "consent_personalization string, consent_source string, changed_at timestamp")
+
+
+def _decisions(df):
+    return sorted(((r["event_timestamp"], r["user_pseudo_id"], r["consent_state"], r["accepted"]) for r in df.collect()), key=repr)
+
+
 def test_stream_consent_matches_batch_on_ordered_input(spark, scratch):
     rows = []
     for k in range(30):
-        name = ["consent_granted", "search_performed", "consent_declined", "payment_completed"][k % 4]
-        rows.append(event(name, BASE_US + k * 60_000_000, device=f"d{k % 3}"))
-    rows.sort(key=lambda r: r[1])
+        name = ["search_performed", "payment_completed", "consent_declined", "search_performed", "consent_granted"][k % 5]
+        rows.append(event(name, BASE_US + k * 60_000_000, device=[None, "d0", "d1", "d2"][k % 4]))
     src = f"{scratch}/landing"
     _write_batches(spark, rows, src, 3)
+    before, between = (dt.datetime.fromtimestamp(BASE_US / 1e6 + s) for s in (-3600, 450))
     records = spark.createDataFrame(
-        [("d0", "granted", "granted", "granted", "settings", None)],
-        "user_pseudo_id string, consent_analytics string, consent_marketing string, "
-        "consent_personalization string, consent_source string, changed_at timestamp")
-    out = f"{scratch}/consent"
-    stream = gates.consent_gate_stream(gates.read_event_stream(spark, src), records)
-    gates.run_to_files(stream, out, f"{scratch}/consent_ckpt")
-    got = sorted(((r["event_timestamp"], r["consent_state"]) for r in spark.read.parquet(out).collect()))
+        [("d0", "granted", "granted", "granted", "settings", before), ("d1", "denied", "granted", "granted", None, between),
+         ("d2", "granted", "granted", "granted", None, None)], RECORDS)
+    gates.run_consent_gate(gates.read_event_stream(spark, src, files_per_batch=1), records, f"{scratch}/out", f"{scratch}/ckpt")
+    assert len(os.listdir(f"{scratch}/out/rows")) == 3
     ev = events_df(spark, rows)
-    batch = consent.consent_state(ev, consent.consent_facts(ev))
-    expect = sorted((r["event_timestamp"], r["consent_state"]) for r in batch.collect())
-    assert got == expect
+    batch = consent_gate(consent.consent_state(ev, consent.consent_facts(ev, records)))
+    found = _decisions(spark.read.parquet(f"{scratch}/out/rows"))
+    assert found == _decisions(batch)
+    assert {x[2] for x in found} == {"granted", "denied", "unknown"}
+
+
+def test_late_events_see_the_consent_of_their_time(spark, scratch):
+    minute = 60_000_000
+    rows = [event("consent_granted", BASE_US + minute), event("consent_declined", BASE_US + 50 * minute),
+            event("search_performed", BASE_US + 20 * minute), event("search_performed", BASE_US + 60 * minute)]
+    src = f"{scratch}/landing"
+    _write_batches(spark, rows, src, 4)
+    gates.run_consent_gate(gates.read_event_stream(spark, src, files_per_batch=1), spark.createDataFrame([], RECORDS), f"{scratch}/out", f"{scratch}/ckpt")
+    found = _decisions(spark.read.parquet(f"{scratch}/out/rows").where("event_name = 'search_performed'"))
+    assert [x[2:] for x in found] == [("granted", True), ("denied", False)]
+
+
+def test_dedup_compares_with_both_sides_of_what_was_kept(spark):
+    delay = gates.DEDUP_DELAY_MICROS
+    columns = "event_name string, business_key string, event_timestamp bigint, received_at bigint, user_pseudo_id string"
+    kept = spark.createDataFrame([("p", "k", 10 * delay, 0, "d")], columns)
+    times = [9 * delay - 1, 9 * delay, 10 * delay, 11 * delay, 12 * delay + 1]
+    rows = spark.createDataFrame([("p", f"k{n}", t, 0, "d") for n, t in enumerate(times)], columns)
+    for n, t in enumerate(times):
+        one = rows.where(F.col("business_key") == f"k{n}").withColumn("business_key", F.lit("k"))
+        assert gates.spaced_conversions(one, kept).count() == (abs(t - 10 * delay) > delay)
+    others = [("p", "other", t, r, d) for t, r, d in [(0, 1, "a"), (0, 1, None), (delay, 0, "a"), (2 * delay + 1, 0, "a")]]
+    blanks = [("p", None, 0, 0, "a")] * 2 + [("p", "", 0, 0, "a")]
+    found = gates.spaced_conversions(spark.createDataFrame(others + blanks, columns), kept)
+    assert sorted((r.business_key or "", r.event_timestamp) for r in found.collect()) == [("", 0)] * 3 + [("other", 0), ("other", 2 * delay + 1)]
+
+
+@pytest.mark.parametrize("job", [stream_jobs.stream_ingest_gate, stream_jobs.stream_consent_gate, stream_jobs.stream_conversion_dedup])
+def test_a_table_written_anew_is_read_from_the_start(spark, scratch, job):
+    ev = events_df(spark, [event("payment_completed", BASE_US + k, params=[]) for k in range(12)])  # blank keys: all rows stay
+    spark.createDataFrame([], RECORDS).write.parquet(f"{scratch}/consent_records.parquet")
+    for _ in range(2):
+        ev.coalesce(2).write.mode("overwrite").parquet(f"{scratch}/app_events.parquet")
+        assert job(spark, scratch).count() == 12
+    ev.limit(5).coalesce(1).write.mode("append").parquet(f"{scratch}/app_events.parquet")
+    assert job(spark, scratch).count() == 17
+
+
+def test_table_paths_depend_on_the_folder_only(spark, monkeypatch, scratch):
+    paths = set()
+    for folder in ("/", scratch):
+        monkeypatch.chdir(folder)
+        paths |= {table_path(spark, f"{scratch}/data", "t"), table_path(spark, f"file://{scratch}/data/", "t")}
+    assert len(paths) == 1
 
 
 def _plan(df) -> str:
@@ -172,7 +226,6 @@ def test_batch_plans_push_filters_and_avoid_python(spark, sf001):
 
 def test_bucketed_previous_matches_plain_lag(spark):
     from pyspark.sql import Window
-    from pyspark.sql import functions as F
     from telemetry_dq.operators.ordering import previous_in_key
     rnd = random.Random(7)
     rows = [(rnd.choice(["k1", "k1", "k1", "k2", None]), BASE_US + rnd.randrange(0, 50) * rnd.choice([1, 40_000_000]),
