@@ -7,6 +7,7 @@ Every job takes ``(spark, data_dir)`` plus keyword parameters with the documente
 
 from __future__ import annotations
 
+import datetime as dt
 import warnings
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,13 +17,13 @@ from telemetry_dq.functions import catalog as C
 from telemetry_dq.functions.grading import ALERT_COLUMNS
 from telemetry_dq.functions.params import not_blank, s
 from telemetry_dq.operators import (anomaly, checks, consent, funnel, gate, reconcile, rules,
-                                    scorecards, taxonomy, validity)
-from telemetry_dq.plans import validation
+                                    scorecards, taxonomy, trusted, validity)
+from telemetry_dq.plans import gated_events, validation
 from telemetry_dq.session import apply_job_conf, cut_lineage, table_path
 from telemetry_dq.sources import event_log
 from telemetry_dq.sources.sinks import write_partitions, write_table
-from telemetry_dq.sources.tables import (EVENT_KEY_COLUMNS, read_consent_records, read_events,
-                                         read_table, table_file)
+from telemetry_dq.sources.tables import (EVENT_COLUMNS, EVENT_KEY_COLUMNS, EVENT_SCHEMA, read_consent_records,
+                                         read_events, read_table, table_file)
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,6 +76,14 @@ def validation_backfill(spark: SparkSession, data_dir: str, first_date="2025-09-
         first_date, last_date)
 
 
+def alert_routing_delivery(spark: SparkSession, data_dir: str, at: dt.datetime = dt.datetime(2025, 10, 13, 12),
+                           results_path: str | None = None) -> DataFrame:
+    """Alerts of the backfilled validation results that are due for escalation at a given time (UTC)."""
+    path = results_path or table_path(spark, data_dir, "validation_results")
+    validation_backfill(spark, data_dir, results_path=path)
+    return validation.due_alerts(spark.read.parquet(path), read_table(spark, data_dir, "alert_routes"), at)
+
+
 # ---- loading and flattening -------------------------------------------------------------
 
 def event_log_load(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
@@ -238,12 +247,26 @@ def gate_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_ingest_gate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Gate every stored event; write accepted and quarantine tables; return both."""
     base = out_dir or table_path(spark, data_dir, "ingest_gate")
-    judged = cut_lineage(gate.gate_events(_with_consent(spark, data_dir)), "ingest_gate")
-    write_table(judged.where(F.col("accepted")).drop("reject_reason"), f"{base}/accepted")
-    write_table(judged.where(~F.col("accepted")), f"{base}/quarantine")
-    accepted = (spark.read.parquet(f"{base}/accepted")
-                .withColumn("reject_reason", F.lit(None).cast("string")))
-    return accepted.unionByName(spark.read.parquet(f"{base}/quarantine"))
+    gated_events.store_gated_events(_with_consent(spark, data_dir), base)
+    return gated_events.read_gated_events(spark, base).select(*EVENT_KEY_COLUMNS, "accepted", "reject_reason")
+
+
+def quarantine_replay(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Gate every stored event, then repair what was quarantined for its deprecated keys and move it to the
+    accepted table. To replay gate tables as they are, use ``gated_events.replay_quarantine``."""
+    base = out_dir or table_path(spark, data_dir, "replayed_gate")
+    gated_events.store_gated_events(_with_consent(spark, data_dir), base)
+    return gated_events.replay_quarantine(spark, base)
+
+
+def trusted_events(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Write the table that reports should read, partitioned by event_date, and beside it, in ``<table>_dropped``,
+    how many rows were left out for each reason."""
+    path = table or table_path(spark, data_dir, "trusted_events")
+    kept, dropped = trusted.trusted_events(_with_consent(spark, data_dir), read_table(spark, data_dir, "event_catalog"))
+    write_table(kept, path, "event_date")
+    write_table(dropped, f"{path}_dropped")
+    return spark.read.schema(EVENT_SCHEMA).parquet(path).select(*EVENT_COLUMNS)
 
 
 # ---- facts and reconciliation -----------------------------------------------------------
