@@ -59,10 +59,22 @@ def test_near_duplicates_equal_brute_force(docs):
 
 
 def test_repeated_lines_go_but_one(docs):
-    out = line_dedup.without_repeated_lines(docs.dropDuplicates(["doc_id"]))
-    lines = Counter(x.strip().lower() for r in out.collect() for x in (r.text or "").split("\n"))
+    out = line_dedup.without_repeated_lines(docs)
+    lines = Counter(" ".join(x.lower().split()) for r in out.collect() for x in (r.text or "").split("\n"))
+    before = {" ".join(x.lower().split()) for _, t in _rows() for x in (t or "").split("\n")}
     assert out.columns == docs.columns
     assert all(n == 1 for line, n in lines.items() if line)
+    lost = before - set(lines)  # near copies of lines that are left
+    assert all(any(len(set(x.split()) ^ set(y.split())) <= 2 for y in lines) for x in lost)
+
+
+def test_lines_of_rows_that_share_an_id(spark):
+    rows = [(1, "alpha beta gamma\r\nonly here golf hotel"), (1, "alpha  beta, gamma\nelsewhere kilo lima"), (None, "Alpha beta gamma\nfoo"),
+            (None, "foo\nbar one two"), (2, "--\n\n--"), (3, "--"), (4, None), (5, "")]
+    found = line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    assert [tuple(r) for r in found if r.doc_id != 2] == [
+        (1, "alpha beta gamma\r\nonly here golf hotel"), (1, "elsewhere kilo lima"), (None, "foo"), (None, "bar one two"), (4, None), (5, "")]
+    assert [r.text for r in found if r.doc_id == 2] == ["--\n"]
 
 
 def _near_copies(letters, size, n, gap):
