@@ -9,7 +9,6 @@ position by the inverse power, then mixed; equal words have equal hashes whereve
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,22 +28,22 @@ def mix(x: np.ndarray) -> np.ndarray:
 CODES = mix(np.arange(1, 257, dtype=U) * U(BASE))
 
 
-@lru_cache(maxsize=2)
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """BASE**i and its inverse for i in 0..n."""
-    out = []
-    for base in (BASE, pow(BASE, -1, 1 << 64)):
-        p = np.full(n + 1, base, dtype=U)
-        p[0] = 1
-        out.append(np.cumprod(p, dtype=U))
-    return out[0], out[1]
+_POWERS: list[np.ndarray] = []
 
 
-def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    size = CHUNK_BYTES + CHUNK_BYTES // 8  # one table serves all chunks but those of longer texts
-    while size < n:
-        size *= 2
-    return _powers(size)
+def powers(n: int) -> list[np.ndarray]:
+    """BASE**i and its inverse for i in 0..n and some way on: one table for each process, which grows with the longest text."""
+    if not _POWERS or len(_POWERS[0]) <= n:
+        size = CHUNK_BYTES + CHUNK_BYTES // 8  # enough for all chunks but those of longer texts
+        while size < n:
+            size *= 2
+        tables = []
+        for base in (BASE, pow(BASE, -1, 1 << 64)):
+            p = np.full(size + 1, base, dtype=U)
+            p[0] = 1
+            tables.append(np.cumprod(p, dtype=U, out=p))
+        _POWERS[:] = tables
+    return _POWERS
 
 
 def prefix_hash(data: np.ndarray) -> np.ndarray:
