@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from telemetry_dq.functions.grading import round_half_away
 from telemetry_dq.functions.params import app_version, d, micros, not_blank, s
-from telemetry_dq.operators.taxonomy import canonicalize_events, migrate_params
+from telemetry_dq.operators.taxonomy import events_named, migrate_params
 
 
 def _earliest(rows: DataFrame, key: str, payload: list[Column]) -> DataFrame:
@@ -35,7 +35,7 @@ def _earliest(rows: DataFrame, key: str, payload: list[Column]) -> DataFrame:
 def payment_facts(ev: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """One row per transaction from payment_completed after legacy renames; earliest event."""
     # Key renames never change the name, so they run only on the rows that are kept.
-    named = canonicalize_events(ev, taxonomy).where(F.col("event_name") == "payment_completed")
+    named = events_named(ev, taxonomy, "payment_completed")
     rows = (migrate_params(named)
             .withColumn("transaction_id", s("transaction_id"))
             .where(not_blank(F.col("transaction_id"))))
@@ -51,7 +51,7 @@ def payment_facts(ev: DataFrame, taxonomy: DataFrame) -> DataFrame:
 
 def claim_facts(ev: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """One row per claim_id from claim submissions after legacy renames; earliest event."""
-    named = canonicalize_events(ev, taxonomy).where(F.col("event_name") == "claim_submitted")
+    named = events_named(ev, taxonomy, "claim_submitted")
     rows = (migrate_params(named)
             .withColumn("claim_id", s("claim_id"))
             .where(not_blank(F.col("claim_id"))))

@@ -44,6 +44,16 @@ def canonicalize_events(ev: DataFrame, taxonomy: DataFrame) -> DataFrame:
                       if c == "event_name" else F.col(c) for c in ev.columns])
 
 
+def events_named(ev: DataFrame, taxonomy: DataFrame, name: str) -> DataFrame:
+    """The rows that are called ``name`` today, under that name.
+
+    Its former names come from the small fixed catalog first, so the scan reads no parameters of other events.
+    """
+    former = taxonomy.where(F.col("deprecated") & (F.col("replaced_by") == name)).select("event_name").distinct().collect()
+    rows = ev.where(F.col("event_name").isin([name, *(r.event_name for r in former)]))
+    return canonicalize_events(rows, taxonomy).where(F.col("event_name") == name)
+
+
 def migrate_params(ev: DataFrame, renames: dict[str, str] | None = None,
                    bag: str = "event_params") -> DataFrame:
     """Rename deprecated parameter keys inside the bag.

@@ -13,7 +13,7 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from telemetry_dq.operators import checks, consent, rules
+from telemetry_dq.operators import checks, consent, reconcile, rules
 from telemetry_dq.operators.gate import consent_gate, gate_events
 from telemetry_dq.session import table_path
 from telemetry_dq.sources.tables import EVENT_SCHEMA
@@ -224,6 +224,13 @@ def test_batch_plans_push_filters_and_avoid_python(spark, sf001):
     assert "ReadSchema: struct<event_date:date,event_name:string,platform:string,app_info" in plan
 
 
+def test_fact_tables_read_their_own_events_only(spark, sf001):
+    ev = spark.read.schema(EVENT_SCHEMA).parquet(f"{sf001}/app_events.parquet")
+    taxonomy = spark.read.parquet(f"{sf001}/event_catalog.parquet")
+    assert "In(event_name, [claim_submitted,submit_claim])" in _plan(reconcile.claim_facts(ev, taxonomy))
+    assert "EqualTo(event_name,payment_completed)" in _plan(reconcile.payment_facts(ev, taxonomy))
+
+
 def test_bucketed_previous_matches_plain_lag(spark):
     from pyspark.sql import Window
     from telemetry_dq.operators.ordering import previous_in_key
