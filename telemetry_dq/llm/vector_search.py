@@ -138,7 +138,7 @@ def top_products(index: tuple[DataFrame, int, float, np.ndarray], queries: DataF
         if len(block_ids) == QUERY_BLOCK:
             results.append(cut_lineage(search(np.array(block_ids), np.stack(block_vectors), len(results)), "found"))
             block_ids, block_vectors = [], []
-    results.append(search(np.array(block_ids, np.int64), np.array(block_vectors).reshape(-1, width), len(results)))
+    results.append(search(np.array(block_ids, np.int64), np.array(block_vectors).reshape(len(block_ids), width), len(results)))
     found = results[0]
     for more in results[1:]:
         found = found.unionAll(more)

@@ -155,6 +155,12 @@ def test_top_products_with_ties_and_odd_vectors(spark):
     assert sorted(map(tuple, found)) == [(0, 1, 1, 1), (0, 2, 2, 1), (0, 3, 3, 1), (2, 1, 5, 5), (2, 2, 8, 5), (2, 3, 11, 5)]
 
 
+def test_top_products_without_vectors(spark):
+    none = spark.createDataFrame([], "vec_id long, vector array<long>")
+    index = vector_search.build_index(none, "vec_id", "vector")
+    assert vector_search.top_products(index, index[0], 5).count() == 0
+
+
 def test_top_products_from_an_index_of_many_files(spark):
     x = np.random.default_rng(3).integers(-20, 20, (6000, 6))
     vectors = spark.createDataFrame([(i, v) for i, v in enumerate(x.tolist())], "vec_id long, vector array<long>")
