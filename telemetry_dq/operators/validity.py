@@ -99,7 +99,7 @@ def consistency_rules(ev: DataFrame) -> DataFrame:
     * CS-01: copies of one transaction (payment_completed) disagree on amount or currency;
       charged to the dates and platforms of all its rows.
     * CS-02: an event stamped before the start of its own session (``session_id`` is the
-      session's start second).
+      session's start second, or begins with it and an underscore).
     * CS-03: a device reporting more than one platform (after upper-casing).
     """
     name = F.col("event_name")
@@ -115,7 +115,8 @@ def consistency_rules(ev: DataFrame) -> DataFrame:
            .groupBy("event_date", "platform", "event_name")
            .agg(F.count(F.lit(1)).alias("total"), F.count_if("_bad").alias("anomaly_count"))
            .withColumn("check_id", F.lit("CS-01")).withColumn("priority", F.lit("P0")))
-    session_start = s("session_id").try_cast("bigint") * F.lit(1_000_000)
+    digits = F.regexp_extract(s("session_id"), "^([0-9]{1,12})(?:_|$)", 1)  # far longer numbers are no times
+    session_start = digits.try_cast("bigint") * F.lit(1_000_000)
     cs2 = (ev.where(s("session_id").isNotNull())
            .groupBy("event_date", "platform", "event_name")
            .agg(F.count(F.lit(1)).alias("total"),

@@ -7,8 +7,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from telemetry_dq.functions.params import d, i, s
-from telemetry_dq.operators import anomaly, checks, consent, funnel, gate, reconcile, rules, taxonomy
-from tests.helpers import day_us, event, events_df
+from telemetry_dq.operators import anomaly, checks, consent, funnel, gate, reconcile, rules, taxonomy, validity
+from tests.helpers import BASE_US, day_us, event, events_df
 
 AS_OF = dt.date(2025, 10, 13)
 D1 = dt.date(2025, 10, 12)
@@ -278,7 +278,6 @@ def test_approximate_quantiles_within_rank_tolerance(spark, sf001):
 
 
 def test_timeliness_rules_grade_late_and_skewed_clocks(spark):
-    from telemetry_dq.operators import validity
     hour = 3_600_000_000
     t = day_us(D1, 0)
     rows = [event("search_performed", t, received_delay_us=1_000_000),
@@ -294,7 +293,6 @@ def test_timeliness_rules_grade_late_and_skewed_clocks(spark):
 
 
 def test_consistency_rules(spark):
-    from telemetry_dq.operators import validity
     t = day_us(D1, 100)
     rows = [event("payment_completed", t, params=[("transaction_id", "T1"), ("amount", 5.0), ("currency", "EUR")]),
             event("payment_completed", t + 5, params=[("transaction_id", "T1"), ("amount", 6.0), ("currency", "EUR")]),
@@ -327,3 +325,11 @@ def test_scan_extract_and_keep_first(spark):
                                "k string, t int, p string")
     first = {r["k"]: (r["t"], r["p"], r["n"]) for r in keep_first(df, ["k"], ["t", "p"], "n").collect()}
     assert first == {"k": (1, None, 3), "j": (5, "z", 1)}
+
+
+def test_sessions_named_by_their_start_and_a_suffix(spark):
+    start = BASE_US // 1_000_000
+    ids = [f"{start}_abc", f"{start + 1}_abc", f"{start + 1}", "abc", "", f"{start + 1}abc"]
+    ev = events_df(spark, [event("search_performed", BASE_US, params=[("session_id", i)]) for i in ids])
+    found = validity.consistency_rules(ev).where("check_id = 'CS-02'").first()
+    assert (found.total, found.anomaly_count) == (6, 2)
