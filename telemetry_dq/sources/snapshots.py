@@ -49,7 +49,7 @@ def publish(spark: SparkSession, base: str, after: int, tables: dict[str, list[s
 
 def add_folder(df: DataFrame, base: str, table: str) -> str:
     """Write ``df`` to a new folder of ``table``; it belongs to the table once a snapshot names it."""
-    name = f"{table}/{uuid.uuid4().hex}"
+    name = f"{table}/part={uuid.uuid4().hex}"
     df.write.parquet(f"{base}/{name}")
     return name
 
