@@ -86,8 +86,8 @@ def _near_copies(letters, size, n, gap):
 
 
 @pytest.mark.parametrize("letters, size, n, gap, least", [
-    ("abcdefghijklmnop", 8, 10, " ", 0.3), ("abcdefghijklmnop", 8, 30, " ", 0.7), ("abcdefghijklmnop", 4, 30, " ", 0.7),
-    ("".join(map(chr, range(0x4E00, 0x5A00))), 1, 60, "", 0.5)])
+    ("abcdefghijklmnop", 8, 10, " ", 0.9), ("abcdefghijklmnop", 8, 30, " ", 0.9), ("abcdefghijklmnop", 4, 30, " ", 0.9),
+    ("".join(map(chr, range(0x4E00, 0x5A00))), 1, 60, "", 0.9)])
 def test_lines_with_one_changed_word(spark, letters, size, n, gap, least):
     lines = _near_copies(letters, size, n, gap)
     kept = line_dedup.without_repeated_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")).count()
