@@ -98,8 +98,9 @@ def best_paths(scores: np.ndarray, bounds: np.ndarray, switch: float = SWITCH) -
     order = np.argsort(-sizes, kind="stable")
     starts, sizes = bounds[:-1][order], sizes[order]
     active = np.searchsorted(-sizes, -np.arange(sizes[0] if len(sizes) else 0), side="left")  # texts longer than t
-    came = np.zeros(scores.shape, np.int8)
-    own = np.arange(scores.shape[1], dtype=np.int8)
+    number = np.min_scalar_type(scores.shape[1])  # the narrowest type that can number all languages
+    came = np.zeros(scores.shape, number)
+    own = np.arange(scores.shape[1], dtype=number)
     state = np.zeros((len(order), scores.shape[1]), np.float32)
     for t, n in enumerate(active):
         now = state[:n]
@@ -108,7 +109,7 @@ def best_paths(scores: np.ndarray, bounds: np.ndarray, switch: float = SWITCH) -
         at = starts[:n] + t
         came[at] = np.where(now >= other, own, top[:, None])
         state[:n] = np.maximum(now, other) + scores[at]
-    path = np.zeros(len(scores), np.int8)
+    path = np.zeros(len(scores), number)
     here = state.argmax(axis=1)
     for t in range(len(active) - 1, -1, -1):
         at = starts[:active[t]] + t

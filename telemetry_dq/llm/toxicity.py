@@ -17,7 +17,6 @@ from telemetry_dq.sources.tables import read_table
 SAMPLE_ROWS = 20_000   # labelled documents that a fit sees at most
 PRIOR_SHARE = 0.1      # weight of the Dirichlet prior, as a share of the words counted
 LEAST_Z = 3.0          # how sure a word's log-odds must be to count
-MOST_WORDS = 10_000    # bounds the table sent to the tasks; the surest words stay
 PLAIN = -0.25          # score of every other word
 FLAG = 0.3             # documents scoring at least this are toxic
 
@@ -104,7 +103,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE
     odds = [F.log((F.col(c) + prior) / (F.lit(n + added) - F.col(c) - prior)) for c, n in (("toxic", toxic), ("clean", clean))]
     spread = F.sqrt(1 / (F.col("toxic") + prior) + 1 / (F.col("clean") + prior))
     sure = (counts.select("word", "clean", (odds[0] - odds[1]).alias("score"), ((odds[0] - odds[1]) / spread).alias("z"))
-            .where(F.col("z") >= LEAST_Z).orderBy(F.desc("z"), "word").limit(MOST_WORDS).toPandas())
+            .where(F.col("z") >= LEAST_Z).toPandas())  # no more than the sample's words
     counts.unpersist()
     words = sure.word.to_numpy(np.int64).view(np.uint64)
     order = np.argsort(words)

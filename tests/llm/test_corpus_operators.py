@@ -182,11 +182,14 @@ def test_page_verdicts_equal_sql(spark, sf001):
     assert Counter(map(tuple, url_filter.page_verdicts(spark, sf001).collect())) == Counter(duckdb.sql(statement).fetchall())
 
 
-@pytest.mark.parametrize("job, label, least", [(quality.document_quality, "quality", 0.95), (toxicity.document_toxicity, "toxic", 0.9)])
-def test_held_out_accuracy(spark, job, label, least):
+@pytest.mark.parametrize("job, label, least", [(quality.document_quality, "quality", 0.95), (toxicity.document_toxicity, "toxic", 0.8)])
+def test_held_out_precision_and_recall(spark, job, label, least):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")  # some 3,000 documents to learn from
     scored = job(spark, folder).join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id").where("held_out")
-    assert scored.agg(F.avg((F.col("predicted") == F.col(label)).cast("int"))).first()[0] >= least
+    both = F.sum((F.col("predicted") * F.col(label)).cast("double"))
+    precision, recall = scored.agg(both / F.sum("predicted"), both / F.sum(label)).first()
+    print(f"{label}: precision {precision:.3f}, recall {recall:.3f}")
+    assert min(precision, recall) >= least
 
 
 def test_segments_of_a_long_text_take_linear_time():
@@ -197,6 +200,19 @@ def test_segments_of_a_long_text_take_linear_time():
     assert time.process_time() - began < 5
 
 
+@pytest.mark.parametrize("languages", [3, 127, 128, 200, 300])
+def test_paths_equal_brute_force(languages):
+    scores = np.random.default_rng(languages).normal(size=(4, languages)).astype(np.float32)
+    scores[:, -2] += 2
+    best = scores[0].astype(float)
+    paths = [[i] for i in range(languages)]
+    for row in scores[1:]:
+        came = [max(range(languages), key=lambda j: best[j] - (1.5 if i != j else 0)) for i in range(languages)]
+        best, paths = (np.array([best[j] - (1.5 if i != j else 0) + row[i] for i, j in enumerate(came)]),
+                       [paths[j] + [i] for i, j in enumerate(came)])
+    assert language.best_paths(scores, np.array([0, 4]), switch=1.5).tolist() == paths[best.argmax()]
+
+
 def test_languages(spark, sf001, docs):
     known = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang")
     found = language.document_languages(spark, sf001).join(known, "doc_id").where("held_out")
