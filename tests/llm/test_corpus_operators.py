@@ -68,6 +68,26 @@ def test_repeated_lines_go_but_one(docs):
     assert all(any(len(set(x.split()) ^ set(y.split())) <= 2 for y in lines) for x in lost)
 
 
+def test_every_two_lines_with_a_common_block_are_compared(spark):
+    """Few different words put many lines into each list; none of their links may be lost."""
+    rng = random.Random(5)
+    words = ["".join(rng.choices("abcdefgh", k=7)) for _ in range(14)]
+    lines = [rng.choices(words, k=7) for _ in range(150)]
+    lines += [[*line[:3], rng.choice(words), *line[4:]] for line in lines]
+    docs = spark.createDataFrame([(n, n, " ".join(x)) for n, x in enumerate(lines)], "row long, doc_id long, text string")
+    blocks = F.array_compact(F.array(*[f"block{k}" for k in range(line_dedup.CLASSES)]))
+    known = line_dedup._with_simhashes(line_dedup._lines(docs)).select("row", blocks.alias("blocks")).join(docs, "row").localCheckpoint()
+    one, other = known.alias("one"), known.alias("other")
+    links = one.join(other, F.expr("one.row < other.row and arrays_overlap(one.blocks, other.blocks) and levenshtein(one.text, other.text) <= "
+                                   "floor(0.2 * greatest(length(one.text), length(other.text)) + 1e-9)")).select("one.row", "other.row").collect()
+    group = list(range(len(lines)))
+    for a, b in links:
+        low, high = sorted((group[a], group[b]))
+        group = [low if g == high else g for g in group]
+    kept = {r.doc_id for r in line_dedup.without_repeated_lines(docs.select("doc_id", "text")).collect()}
+    assert kept == set(group)
+
+
 def test_lines_of_rows_that_share_an_id(spark):
     rows = [(1, "alpha beta gamma\r\nonly here golf hotel"), (1, "alpha  beta, gamma\nelsewhere kilo lima"), (None, "Alpha beta gamma\nfoo"),
             (None, "foo\nbar one two"), (2, "--\n\n--"), (3, "--"), (4, None), (5, "")]
