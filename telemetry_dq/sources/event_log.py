@@ -14,6 +14,7 @@ from dataclasses import dataclass, field
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from telemetry_dq.functions.params import app_version, d, event_ts, i, s
@@ -131,10 +132,14 @@ def load_event_log(spark: SparkSession, paths: list[str] | str, table_path: str)
         return LoadResult(empty, [], refused)
     rows = spark.read.schema(EVENT_SCHEMA).parquet(*good).select(*EVENT_COLUMNS)
     write_partitions(rows, table_path, "event_date")
-    dates = rows.select("event_date").distinct()
     back = spark.read.schema(EVENT_SCHEMA).option("basePath", table_path).parquet(table_path)
-    table = back.join(dates, "event_date", "left_semi").select(*EVENT_COLUMNS)
-    return LoadResult(table, good, refused)
+    return LoadResult(_same_dates(back, rows).select(*EVENT_COLUMNS), good, refused)
+
+
+def _same_dates(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """The partitions of ``table`` for the dates in ``rows``: a list of days picks folders, so no event is shuffled for it."""
+    dates = [r.event_date for r in rows.select("event_date").distinct().collect()]
+    return table.where(F.col("event_date").isin([day for day in dates if day is not None]))
 
 
 FLAT_STRING_KEYS = ["user_id", "session_id", "claim_id", "claim_type", "transaction_id",

@@ -16,7 +16,7 @@ from telemetry_dq.operators import consent
 from telemetry_dq.operators.taxonomy import migrate_params
 from telemetry_dq.operators.trusted import trusted_events
 from telemetry_dq.plans import gated_events, jobs, validation
-from telemetry_dq.sources import snapshots
+from telemetry_dq.sources import event_log, snapshots
 from telemetry_dq.sources.tables import EVENT_COLUMNS, read_consent_records, read_events, read_table
 from tests.helpers import BASE_US, event, events_df
 
@@ -158,3 +158,17 @@ def test_due_alerts(spark):
                           ("exact", "IOS", "P0", 1, 1, 1, first, "pager")]
     assert [x[0] for x in due(third - dt.timedelta(microseconds=1))] == ["again", "exact"]
     assert due(first - dt.timedelta(seconds=1)) == []
+
+
+def _events_move(df) -> bool:
+    """Whether reading ``df`` joins or shuffles its rows."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return "Join" in plan or "Exchange" in plan
+
+
+def test_loaded_events_are_read_back_without_a_join(spark, scratch):
+    events = events_df(spark, [event("app_open", BASE_US + n, params=None) for n in range(3)])
+    events.write.parquet(f"{scratch}/landed")
+    loaded = event_log.load_event_log(spark, f"{scratch}/landed", f"{scratch}/log")
+    assert loaded.table.count() == 3
+    assert not _events_move(loaded.table)
