@@ -162,6 +162,5 @@ def store_flat_events(spark: SparkSession, ev: DataFrame, table_path: str) -> Da
     """Write the flattened table partitioned by ``event_date`` and read it back."""
     flat = flatten_events(ev)
     write_partitions(flat, table_path, "event_date")
-    dates = ev.select("event_date").distinct()
     back = spark.read.option("basePath", table_path).parquet(table_path)
-    return back.join(dates, "event_date", "left_semi").select(*FLAT_COLUMNS)
+    return _same_dates(back, ev).select(*FLAT_COLUMNS)

@@ -172,3 +172,10 @@ def test_loaded_events_are_read_back_without_a_join(spark, scratch):
     loaded = event_log.load_event_log(spark, f"{scratch}/landed", f"{scratch}/log")
     assert loaded.table.count() == 3
     assert not _events_move(loaded.table)
+
+
+def test_flat_events_are_read_back_without_a_join(spark, scratch):
+    events = events_df(spark, [event("app_open", BASE_US + n, params=None) for n in range(3)])
+    flat = event_log.store_flat_events(spark, events, f"{scratch}/flat")
+    assert flat.count() == 3
+    assert not _events_move(flat)
