@@ -143,7 +143,9 @@ def run_consent_gate(stream: DataFrame, records: DataFrame, out_dir: str, checkp
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
+        # Only changed consents are read from the parameters, so those of other events needn't be held.
+        answers = F.when(F.col("event_name") == "consent_updated", F.col("event_params")).alias("event_params")
+        batch = batch.select(*EVENT_KEY_COLUMNS, answers).persist()
         consent_facts(batch).write.mode("overwrite").parquet(f"{out_dir}/facts/batch_id={batch_id}")
         seen = (spark.read.schema(FACTS_SCHEMA).parquet(f"{out_dir}/facts").where(F.col("batch_id") <= batch_id)
                 .drop("batch_id"))

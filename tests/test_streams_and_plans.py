@@ -245,3 +245,20 @@ def test_bucketed_previous_matches_plain_lag(spark):
     cols = ["k", "event_timestamp", "tie", "prev_ts", "is_first"]
     assert sorted(map(tuple, got.select(*cols).collect()), key=repr) == \
         sorted(map(tuple, expect.select(*cols).collect()), key=repr)
+
+
+def test_consent_stream_holds_no_parameters_it_does_not_read(spark, scratch, monkeypatch):
+    rows = [event("search_performed", BASE_US, params=[("query", "a long text")]),
+            event("consent_updated", BASE_US + 1, params=[("consent_analytics", "granted")])]
+    events_df(spark, rows).write.parquet(f"{scratch}/landed")
+    held, facts = [], gates.consent_facts
+
+    def seen(batch):
+        held.extend(batch.collect())
+        return facts(batch)
+
+    monkeypatch.setattr(gates, "consent_facts", seen)
+    records = spark.createDataFrame([], "user_pseudo_id string, changed_at timestamp, consent_analytics string")
+    gates.run_consent_gate(gates.read_event_stream(spark, f"{scratch}/landed"), records, f"{scratch}/out", f"{scratch}/out/_checkpoint")
+    assert {r.event_name for r in held} == {"search_performed", "consent_updated"}
+    assert {r.event_name for r in held if r.event_params is not None} == {"consent_updated"}
