@@ -88,8 +88,7 @@ def consent_state(events: DataFrame, facts: DataFrame, bucket_micros: int = BUCK
     fact = _fact_struct(F.col("_t"), F.col("consent"))
     fact_type = f.select(fact.alias("x")).schema["x"].dataType
     bucket_last = f.groupBy("_dev", "_b").agg(F.max(fact).alias("_last"))
-    event_buckets = (keyed.groupBy("_dev", "_b")
-                     .agg(F.lit(None).cast(fact_type).alias("_last")))
+    event_buckets = keyed.select("_dev", "_b", F.lit(None).cast(fact_type).alias("_last"))
     # Unions are shuffled on the window keys explicitly: a union must not inherit the
     # partitioning of its inputs here, or rows of one device and bucket can stay apart.
     per_bucket = (bucket_last.unionByName(event_buckets)

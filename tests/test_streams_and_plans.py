@@ -262,3 +262,9 @@ def test_consent_stream_holds_no_parameters_it_does_not_read(spark, scratch, mon
     gates.run_consent_gate(gates.read_event_stream(spark, f"{scratch}/landed"), records, f"{scratch}/out", f"{scratch}/out/_checkpoint")
     assert {r.event_name for r in held} == {"search_performed", "consent_updated"}
     assert {r.event_name for r in held if r.event_params is not None} == {"consent_updated"}
+
+
+def test_events_are_grouped_into_consent_buckets_once(spark):
+    ev = events_df(spark, [event("search_performed", BASE_US, params=None)])
+    plan = consent.consent_state(ev, consent.consent_facts(ev))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate [") == 2  # the facts of each bucket, and the buckets of facts and events together
