@@ -31,8 +31,7 @@ TRAIN_BYTES = 64 << 20   # text that one task counts at least, but for what leav
 PIECE = 2 << 20          # text whose tokens are spelled together
 LETTERS = 1 << 14        # spelled at a time
 CHUNK_TEXT = 8 << 20     # text that is scored together with the counts of its words
-MIXER_ROWS = 256         # documents, of MIXER_BYTES at most, that teach the weights and not the counters
-MIXER_BYTES = 16_384
+FIRST_PIECE = 1 << 16    # a task counts little text at first, so that soon something is known to weigh
 GATES = 2 * (CONTEXTS + 1)
 STEPS_EACH = 4
 STEPS = 24 * STEPS_EACH   # of the correcting table, for log-odds from -12 to 12
@@ -104,6 +103,12 @@ class Tokens:
         self.letters[self.first + size - 1] = np.where(self.hash[example] == 0, END, 0x20)
         self.about = self.topic[example].astype(np.uint32)
 
+    def begins(self) -> np.ndarray:
+        """For each spelled byte the first of its gates: one for bytes that begin a word, one for the others."""
+        first = np.zeros(len(self.letters), np.int64)
+        first[self.first] = CONTEXTS + 1
+        return first
+
     def contexts(self) -> Iterator[np.ndarray]:
         """Hashes of what comes before each spelled byte: the last two, three or four bytes of the word, the topic with
         the last two, and with the whole word so far."""
@@ -157,16 +162,24 @@ class Mixer:
     weights: np.ndarray   # (GATES, CONTEXTS)
     corrected: np.ndarray  # (GATES, STEPS + 1)
 
+    @staticmethod
+    def untaught(code: Code) -> Mixer:
+        steps = (np.arange(STEPS + 1, dtype=np.float32) - STEPS / 2) / STEPS_EACH
+        return Mixer(code, np.zeros((CONTEXTS, 1 << SLOT_BITS), np.int8), np.zeros((TOPICS + 1, ENDINGS), np.float32),
+                     np.full((GATES, CONTEXTS), 0.3, np.float32), np.tile(steps, (GATES, 1)))
+
     def inputs(self, tokens: Tokens) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
         """``(letter, bit, gate, odds)`` of the decisions; the gate tells how many contexts are known, and whether a word begins."""
-        begins = np.zeros(len(tokens.letters), np.int64)
-        begins[tokens.first] = CONTEXTS + 1
+        begins = tokens.begins()
         for letter, bit, slots in _spelled(self.code, tokens):
-            found = np.stack([odds[at] for odds, at in zip(self.odds, slots)])
-            gate = begins[letter]
-            for odds in found:
-                gate += odds != 0
-            yield letter, bit, gate, found * np.float32(1 / 16)
+            yield letter, bit, *self.known(begins[letter], slots)
+
+    def known(self, gate: np.ndarray, slots: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """``(gate, odds)`` from the counters of each context; ``gate`` comes with where words begin."""
+        found = np.stack([odds[at] for odds, at in zip(self.odds, slots)])
+        for odds in found:
+            gate += odds != 0
+        return gate, found * np.float32(1 / 16)
 
     def mixed(self, gate: np.ndarray, odds: np.ndarray) -> np.ndarray:
         total = np.zeros(len(gate), np.float32)
@@ -187,49 +200,108 @@ class Mixer:
             each += np.bincount(tokens.letter_of[letter], np.log1p(np.exp(np.where(bit == 1, -total, total))), len(each))
         return -each[tokens.kind]
 
-    def learn(self, tokens: Tokens, rate: float = 0.02, step: int = 4096) -> None:
-        """Go through the decisions once and move the weights after every few of them; then fit the correction."""
-        _, bit, gate, odds = (np.concatenate(x, axis=-1) for x in zip(*self.inputs(tokens)))
+
+class Lessons:
+    """What one task's texts teach about weights and correction: each text is predicted from those counted before it."""
+
+    def __init__(self, code: Code):
+        self.mixer = Mixer.untaught(code)
+        self.times = np.zeros(GATES, np.int64)
+        self.came = np.zeros((2, GATES * (STEPS + 1)), np.int64)  # decisions at about such odds, and those that were 1
+
+    def learn(self, bit: np.ndarray, gate: np.ndarray, odds: np.ndarray, rate: float = 0.16, step: int = 8192) -> None:
+        """Go through the decisions once and move the weights after every few of them."""
         for lo in range(0, len(bit), step):
-            part = slice(lo, lo + step)
-            total = self.mixed(gate[part], odds[:, part])
-            error = bit[part] - 1 / (1 + np.exp(-total))
-            times = np.maximum(np.bincount(gate[part], minlength=GATES), 1)
+            b, g, o = bit[lo:lo + step], gate[lo:lo + step], odds[:, lo:lo + step]
+            total = self.mixer.mixed(g, o)
+            at = g * (STEPS + 1) + np.rint(total * np.float32(STEPS_EACH)).astype(np.int64) + STEPS // 2
+            self.came[0] += np.bincount(at, minlength=self.came.shape[1])
+            self.came[1] += np.bincount(at[b == 1], minlength=self.came.shape[1])
+            error = b - 1 / (1 + np.exp(-total))
+            times = np.bincount(g, minlength=GATES)
+            self.times += times
             for k in range(CONTEXTS):
-                self.weights[:, k] += rate * 8 * np.bincount(gate[part], error * odds[k, part], GATES) / np.sqrt(times * step)
-        total = self.mixed(gate, odds)
-        at = gate * (STEPS + 1) + np.rint(total * STEPS_EACH).astype(np.int64) + STEPS // 2
+                self.mixer.weights[:, k] += rate * np.bincount(g, error * o[k], GATES) / np.sqrt(np.maximum(times, 1) * step)
+
+    def sums(self) -> np.ndarray:
+        """All of it as whole numbers that add up over tasks."""
+        weights = np.rint(self.mixer.weights * self.times[:, None] * 1024.0).astype(np.int64)
+        return np.concatenate([self.times, weights.ravel(), self.came.ravel()])
+
+    @staticmethod
+    def teach(mixer: Mixer, sums: np.ndarray) -> None:
+        """Give ``mixer`` the mean weights of all tasks and the correction that follows from all their decisions."""
+        times, weights, came = np.split(sums, [GATES, GATES * (CONTEXTS + 1)])
+        taught = times > 0
+        mixer.weights[taught] = weights.reshape(GATES, CONTEXTS)[taught] / (1024.0 * times[taught, None])
+        n, ones = came.reshape(2, -1)
         steps = np.tile((np.arange(STEPS + 1) - STEPS / 2) / STEPS_EACH, GATES)
-        expected = 1 / (1 + np.exp(-steps))
-        right = np.bincount(at, bit, GATES * (STEPS + 1)) + 20 * expected
-        share = np.clip(right / (np.bincount(at, minlength=GATES * (STEPS + 1)) + 20), 1e-5, 1 - 1e-5)
-        self.corrected = np.log(share / (1 - share)).reshape(GATES, STEPS + 1).astype(np.float32)
+        share = np.clip((ones + 20 / (1 + np.exp(-steps))) / (n + 20), 1e-5, 1 - 1e-5)
+        mixer.corrected = np.log(share / (1 - share)).reshape(GATES, STEPS + 1).astype(np.float32)
+
+
+def _log_odds(held: np.ndarray) -> np.ndarray:
+    """Log-odds in sixteenths from the counters of one context; nought if never seen."""
+    n, ones = held >> 32, held & 0xFFFFFFFF
+    odds = np.log((ones + 0.4) / (n - ones + 0.4)) * 16
+    odds = np.where(np.abs(odds) < 1, np.copysign(1, odds), odds)
+    return np.where(n > 0, np.clip(np.trunc(odds), -127, 127), 0).astype(np.int8)
+
+
+def _letter_counts(texts: DataFrame) -> np.ndarray:
+    """How often each byte is read in all ``texts``; white space counts as the end of a word."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(256, np.int64)
+        for batch in batches:
+            for _, data, offsets in byte_chunks(batch.column(0)):
+                total += np.bincount(SPACED[data], minlength=256)
+                total[END] += len(offsets) - 1
+        total[0x20], total[0] = total[0], 0
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(256)), pa.array(total)], names=["letter", "n"])
+
+    sums = texts.select("text").mapInArrow(count, "letter long, n long").groupBy("letter").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(256, np.int64)
+    counts[sums["letter"].to_numpy()] = sums["n"].to_numpy()
+    return counts
+
+
+def _growing_pieces(column: pa.Array, read: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """``(bytes, offsets)`` of texts to count together: about as much as was ``read`` before, within bounds."""
+    column, row = column.cast(pa.large_string()).fill_null(""), 0
+    while row < len(column):
+        _, data, offsets = next(byte_chunks(column.slice(row), min(max(read, FIRST_PIECE), PIECE)))
+        yield data, offsets
+        row, read = row + len(offsets) - 1, read + len(data)
 
 
 def _learn_mixer(train: DataFrame, frequent: np.ndarray, tasks: int) -> Mixer:
-    """Counters from all of ``train`` (``doc_id``, ``text``) but a few documents, which teach the code and the weights."""
-    few = (train.where((F.octet_length("text") <= MIXER_BYTES) & F.col("doc_id").isNotNull())
-           .orderBy(F.xxhash64("doc_id"), "doc_id").limit(MIXER_ROWS).toArrow())
-    taught = set(few["doc_id"].to_pylist())
-    lessons = [Tokens(data, offsets, frequent) for _, data, offsets in byte_chunks(_column(few, "text"))]
-    code = Code.build(sum((np.bincount(t.letters, minlength=256) for t in lessons), np.zeros(256, np.int64)))
+    """The model that all texts of ``train`` teach: its code, its counters, and how far to trust them.
+
+    Weights need texts that the counters don't hold yet. So each task predicts every piece of text from those it counted
+    before, learns from the outcome, and only then counts the piece.
+    """
+    code = Code.build(_letter_counts(train))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = np.zeros((CONTEXTS, 1 << SLOT_BITS), np.int64)  # decisions in the upper half, those that were 1 in the lower
         endings = np.zeros((TOPICS + 1) * ENDINGS, np.int64)
+        lessons, read, renewed = Lessons(code), 0, 0
         for batch in batches:
-            own = np.array([i not in taught for i in batch.column(0).to_pylist()], bool)
-            for rows in (own, ~own):
-                for _, data, offsets in byte_chunks(batch.column(1).filter(pa.array(rows)), PIECE):
-                    tokens = Tokens(data, offsets, frequent)
-                    endings += np.bincount(tokens.topic * ENDINGS + tokens.ending, minlength=len(endings))
-                    if rows is own:
-                        for letter, bit, slots in _spelled(code, tokens):
-                            one = (bit + (1 << 32)) * tokens.times[tokens.letter_of[letter]]
-                            one = one.astype(np.int64)  # numpy adds many times slower if the type came with the pickled code
-                            for counters, at in zip(held, slots):
-                                np.add.at(counters, at, one)
-        blocks = [*held.reshape(CONTEXTS * PARTS, -1), endings]
+            for data, offsets in _growing_pieces(batch.column(0), read):
+                if read >= 2 * renewed and read:
+                    lessons.mixer.odds, renewed = np.stack([_log_odds(h) for h in held]), read
+                tokens = Tokens(data, offsets, frequent)
+                endings += np.bincount(tokens.topic * ENDINGS + tokens.ending, minlength=len(endings))
+                begins = tokens.begins()
+                for letter, bit, slots in _spelled(code, tokens):
+                    if renewed:
+                        lessons.learn(bit, *lessons.mixer.known(begins[letter], slots))
+                    one = (bit + (1 << 32)) * tokens.times[tokens.letter_of[letter]]
+                    one = one.astype(np.int64)  # numpy adds many times slower if the type came with the pickled code
+                    for counters, at in zip(held, slots):
+                        np.add.at(counters, at, one)
+                read += len(data)
+        blocks = [*held.reshape(CONTEXTS * PARTS, -1), endings, lessons.sums()]
         yield pa.RecordBatch.from_arrays([pa.array(range(len(blocks)), pa.int32()), pa.array([_planes(b) for b in blocks], pa.binary())],
                                          names=["part", "counts"])
 
@@ -239,22 +311,20 @@ def _learn_mixer(train: DataFrame, frequent: np.ndarray, tasks: int) -> Mixer:
             total += _unplanes(block.as_py())
         return pa.table({"part": blocks["part"][:1], "counts": pa.array([_planes(total)], pa.binary())})
 
-    sums = train.coalesce(tasks).mapInArrow(count, "part int, counts binary").withColumn("task", F.spark_partition_id() % 64)
+    sums = train.select("text").coalesce(tasks).mapInArrow(count, "part int, counts binary").withColumn("task", F.spark_partition_id() % 64)
     for group in (["part", "task"], ["part"]):  # no more than 64 blocks, or a 64th of all, meet in one task
         sums = sums.groupBy(*group).applyInArrow(lambda t: add(t).append_column("task", t["task"][:1]).select(["part", "task", "counts"]),
                                                  "part int, task int, counts binary")
     blocks = [_unplanes(b.as_py()) for b in sums.toArrow().sort_by("part")["counts"]]
-    held = np.concatenate(blocks[:-1]) if blocks else np.zeros(CONTEXTS << SLOT_BITS, np.int64)
-    n, ones = held >> 32, held & 0xFFFFFFFF
-    odds = np.log((ones + 0.4) / (n - ones + 0.4))
-    odds = np.where(n > 0, np.where(np.abs(odds) < 1 / 16, np.copysign(1 / 16, odds), odds), 0)  # nought: never seen
-    endings = (blocks[-1] if blocks else np.zeros((TOPICS + 1) * ENDINGS)).reshape(TOPICS + 1, ENDINGS)
-    share = (endings.sum(axis=0) + 1e-9) / (endings.sum() + 1e-9 * ENDINGS)
-    by_topic = np.log((endings + 0.2 * share) / (endings.sum(axis=1, keepdims=True) + 0.2) / share)
-    mixer = Mixer(code, np.clip(np.trunc(odds * 16), -127, 127).astype(np.int8).reshape(CONTEXTS, -1), by_topic.astype(np.float32),
-                  np.full((GATES, CONTEXTS), 0.3, np.float32), np.tile((np.arange(STEPS + 1, dtype=np.float32) - STEPS / 2) / STEPS_EACH, (GATES, 1)))
-    for tokens in lessons:
-        mixer.learn(tokens)
+    mixer = Mixer.untaught(code)
+    if blocks:
+        *held, endings, lessons = blocks
+        mixer.odds = np.stack([_log_odds(h) for h in np.concatenate(held).reshape(CONTEXTS, -1)])
+        endings = endings.reshape(TOPICS + 1, ENDINGS)
+        share = (endings.sum(axis=0) + 1e-9) / (endings.sum() + 1e-9 * ENDINGS)
+        by_topic = np.log((endings + 0.2 * share) / (endings.sum(axis=1, keepdims=True) + 0.2) / share)
+        mixer.by_topic = by_topic.astype(np.float32)
+        Lessons.teach(mixer, lessons)
     return mixer
 
 

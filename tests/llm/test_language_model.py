@@ -69,3 +69,16 @@ def test_empty_table(spark):
     assert language_model.score_documents(none, "learns").count() == 0
     untaught = spark.createDataFrame([(1, "some text", False)], none.schema)
     assert language_model.score_documents(untaught, "learns").first().n_known == 0
+
+
+def test_every_text_teaches_weights_and_code(spark):
+    """Long texts and texts without an id do so too, and so do more texts than a few hundred."""
+    rng = random.Random(3)
+    words = ["".join(rng.choices("abcdefg", k=rng.randint(1, 7))) for _ in range(300)]
+    texts = [" ".join(rng.choices(words, k=20_000)) for _ in range(4)] + ["z" * 50] * 400
+    docs = spark.createDataFrame([(None, t) for t in texts], "doc_id long, text string").coalesce(1)
+    mixer = language_model._learn_mixer(docs, np.zeros(0, np.uint64), 1)
+    assert not np.allclose(mixer.weights, 0.3)
+    counts = language_model._letter_counts(docs)
+    assert counts[ord("z")] == 400 * 50 and counts[language_model.END] == len(texts) and counts[0x20] == 4 * 19_999
+    assert mixer.code.size.tolist() == language_model.Code.build(counts).size.tolist()
