@@ -26,6 +26,7 @@ from telemetry_dq.functions.params import micros, not_blank, s
 
 BUCKET_MICROS = 60_000_000
 LONG_MIN = -(2 ** 63)
+PLACE = ["_dev", "_b"]  # device (or what stands for it) and time bucket: what rows are dealt out by
 
 
 def is_custom(col: str = "event_name"):
@@ -67,13 +68,16 @@ def _fact_struct(ts, consent):
 
 
 def consent_state(events: DataFrame, facts: DataFrame, bucket_micros: int = BUCKET_MICROS,
-                  state_col: str = "consent_state", null_spread: int = 64) -> DataFrame:
+                  state_col: str = "consent_state", null_spread: int = 64, with_place: bool = False) -> DataFrame:
     """Add ``state_col``: the value of the latest fact at or before each event, else
     ``unknown``. All input columns are kept; one output row per input row.
 
     Rows without a device take a surrogate key (spread over ``null_spread`` values so they
     form no hot partition) that no fact can carry, so they read ``unknown`` without a second
     pass over the events.
+
+    ``with_place`` adds the columns ``PLACE``, by which the result is partitioned. They follow from
+    device and time, so grouping by these and ``PLACE`` needs no further shuffle.
     """
     cols = events.columns
     surrogate = F.concat(F.lit("\u0000"),
@@ -119,7 +123,7 @@ def consent_state(events: DataFrame, facts: DataFrame, bucket_micros: int = BUCK
     return (stream.withColumn("_in_force", F.last("_fact", ignorenulls=True).over(wr))
             .where(F.col("_is_event"))
             .withColumn(state_col, F.coalesce(F.col("_in_force")["v"], F.lit("unknown")))
-            .select(*cols, state_col))
+            .select(*cols, state_col, *(PLACE if with_place else [])))
 
 
 def first_open_consent_audit(ev: DataFrame, as_of=C.DEFAULT_AS_OF) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telemetry_dq.functions.params import blank, s
-from telemetry_dq.operators.consent import is_custom
+from telemetry_dq.operators.consent import PLACE, is_custom
 from telemetry_dq.operators.ordering import keep_first
 from telemetry_dq.operators.taxonomy import canonicalize_events, migrate_params
 from telemetry_dq.session import cut_lineage
@@ -38,12 +38,15 @@ def trusted_events(with_state: DataFrame, taxonomy: DataFrame) -> tuple[DataFram
     every column (NULL equals NULL, NaN equals NaN), and all but the earliest event of each transaction or claim.
 
     Rows dropped for a reason of their own are emptied, so that one aggregate both counts them and removes repeated
-    deliveries; copies meet in partial aggregates before any shuffle.
+    deliveries; copies meet in partial aggregates before any shuffle. Events that come with their ``PLACE`` from the
+    consent lookup are not shuffled again for it: copies are in one place.
     """
+    place = [c for c in PLACE if c in with_state.columns]
     current = migrate_params(canonicalize_events(with_state, taxonomy)).withColumn("platform", F.upper("platform"))
     judged = current.withColumn("reason", drop_reason(F.col("consent_state")))
-    emptied = judged.select("reason", *[F.when(F.col("reason").isNull(), F.col(c)).alias(c) for c in EVENT_COLUMNS])
-    once = cut_lineage(emptied.groupBy("reason", *EVENT_COLUMNS).agg(F.count("*").alias("copies")), "trusted")
+    emptied = judged.select("reason", *[F.when(F.col("reason").isNull(), F.col(c)).alias(c) for c in EVENT_COLUMNS], *place)
+    once = emptied.groupBy("reason", *EVENT_COLUMNS, *place).agg(F.count("*").alias("copies")).drop(*place)
+    once = cut_lineage(once, "trusted")
 
     rows = once.where("reason is null").select(*EVENT_COLUMNS, _conversion_key().alias("key"))
     order = ["event_timestamp", "received_at", "user_pseudo_id", "platform"]

@@ -167,10 +167,10 @@ def payment_volume_drop(spark: SparkSession, data_dir: str, as_of=C.DEFAULT_AS_O
 
 # ---- consent ----------------------------------------------------------------------------
 
-def _with_consent(spark: SparkSession, data_dir: str, events: DataFrame | None = None) -> DataFrame:
+def _with_consent(spark: SparkSession, data_dir: str, events: DataFrame | None = None, with_place: bool = False) -> DataFrame:
     ev = _events(spark, data_dir)
     facts = consent.consent_facts(ev, read_consent_records(spark, data_dir))
-    return consent.consent_state(events if events is not None else ev, facts)
+    return consent.consent_state(events if events is not None else ev, facts, with_place=with_place)
 
 
 def first_open_consent_audit(spark: SparkSession, data_dir: str,
@@ -263,7 +263,7 @@ def trusted_events(spark: SparkSession, data_dir: str, table: str | None = None)
     """Write the table that reports should read, partitioned by event_date, and beside it, in ``<table>_dropped``,
     how many rows were left out for each reason."""
     path = table or table_path(spark, data_dir, "trusted_events")
-    kept, dropped = trusted.trusted_events(_with_consent(spark, data_dir), read_table(spark, data_dir, "event_catalog"))
+    kept, dropped = trusted.trusted_events(_with_consent(spark, data_dir, with_place=True), read_table(spark, data_dir, "event_catalog"))
     write_table(kept, path, "event_date")
     write_table(dropped, f"{path}_dropped")
     return spark.read.schema(EVENT_SCHEMA).parquet(path).select(*EVENT_COLUMNS)

@@ -179,3 +179,21 @@ def test_flat_events_are_read_back_without_a_join(spark, scratch):
     flat = event_log.store_flat_events(spark, events, f"{scratch}/flat")
     assert flat.count() == 3
     assert not _events_move(flat)
+
+
+def test_copies_are_found_where_consent_was_looked_up(spark, sf0001):
+    """Events are shuffled for the consent lookup and not again to find repeated deliveries, with the same result."""
+    rows = [event("search_performed", BASE_US + n % 3, device=device, params=[("x", "y")]) for n in range(9) for device in ("d", None)]
+    debug = [event("search_performed", BASE_US, device="d", params=[("environment", "debug")])] * 2
+    ev = events_df(spark, [event("consent_granted", BASE_US - 1, device="d"), *rows, *debug]).repartition(3)
+    facts, taxonomy = consent.consent_facts(ev), read_table(spark, sf0001, "event_catalog")
+    placed = consent.consent_state(ev, facts, with_place=True)
+
+    def shuffles(df):
+        return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+    assert shuffles(placed.groupBy(*EVENT_COLUMNS, "consent_state", *consent.PLACE).count()) == shuffles(placed)
+    for with_state in (placed, placed.drop(*consent.PLACE)):
+        kept, dropped = trusted_events(with_state, taxonomy)
+        assert kept.columns == EVENT_COLUMNS and kept.count() == 4
+        assert {r.reason: r.rows for r in dropped.collect()} == {"no_consent": 9, "non_production": 2, "redelivered": 6}
