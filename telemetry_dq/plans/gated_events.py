@@ -1,6 +1,8 @@
 """The accepted and quarantine tables of the ingest gate: filled by gating all events, mended by replays.
 
-Both hold whole events with their ``consent_state``; together they have every event exactly once at any time.
+Both hold whole events with their ``consent_state`` and ``reject_reason`` (null if accepted), and with ``first_reason``, the
+reason before the replay that stored the row (null if none did). Together they have every event exactly once at any time.
+Rows are dealt out to the tables as they are computed, so each is written once.
 """
 
 from __future__ import annotations
@@ -10,11 +12,10 @@ from pyspark.sql import functions as F
 
 from telemetry_dq.operators.gate import gate_reason
 from telemetry_dq.operators.taxonomy import migrate_params
-from telemetry_dq.session import cut_lineage
 from telemetry_dq.sources import snapshots
 from telemetry_dq.sources.tables import EVENT_COLUMNS, EVENT_KEY_COLUMNS
 
-STORED_COLUMNS = EVENT_COLUMNS + ["consent_state"]
+STORED_COLUMNS = EVENT_COLUMNS + ["consent_state", "reject_reason", "first_reason"]
 REPLAY_COLUMNS = EVENT_KEY_COLUMNS + ["first_reason", "reject_reason", "recovered"]
 
 
@@ -22,16 +23,18 @@ def store_gated_events(with_state: DataFrame, base: str) -> None:
     """Judge events that carry a ``consent_state`` and make them the new contents of both tables."""
     spark = with_state.sparkSession
     number, _ = snapshots.latest(spark, base)
-    judged = cut_lineage(with_state.select(*STORED_COLUMNS, gate_reason(F.col("consent_state")).alias("reject_reason")), "ingest_gate")
-    accepted = snapshots.add_folder(judged.where("reject_reason is null").drop("reject_reason"), base, "accepted")
-    quarantine = snapshots.add_folder(judged.where("reject_reason is not null"), base, "quarantine")
-    snapshots.publish(spark, base, number, {"accepted": [accepted], "quarantine": [quarantine]})
+    judged = (with_state.withColumn("reject_reason", gate_reason(F.col("consent_state")))
+              .withColumn("first_reason", F.lit(None).cast("string")).select(*STORED_COLUMNS)
+              .withColumn("accepted", F.col("reject_reason").isNull()))
+    added = snapshots.add_split_folders(judged, base, {True: "accepted", False: "quarantine"}, "accepted")
+    snapshots.publish(spark, base, number, {table: [folder] for table, folder in added.items()})
 
 
 def read_gated_events(spark: SparkSession, base: str) -> DataFrame:
     """All events of both tables with ``accepted`` and ``reject_reason``."""
-    accepted = snapshots.read_snapshot(spark, base, "accepted").withColumn("reject_reason", F.lit(None).cast("string"))
-    rows = accepted.unionByName(snapshots.read_snapshot(spark, base, "quarantine"))
+    columns = [c for c in STORED_COLUMNS if c not in ("reject_reason", "first_reason")]
+    accepted = snapshots.read_snapshot(spark, base, "accepted").select(*columns, F.lit(None).cast("string").alias("reject_reason"))
+    rows = accepted.unionByName(snapshots.read_snapshot(spark, base, "quarantine").select(*columns, "reject_reason"))
     return rows.withColumn("accepted", F.col("reject_reason").isNull())
 
 
@@ -44,13 +47,14 @@ def replay_quarantine(spark: SparkSession, base: str) -> DataFrame:
     nothing left to recover, a replay leaves them as they are.
     """
     number, tables = snapshots.latest(spark, base)
-    held = snapshots.read_snapshot(spark, base, "quarantine").withColumnRenamed("reject_reason", "first_reason")
+    held = snapshots.read_snapshot(spark, base, "quarantine").withColumn("first_reason", F.col("reject_reason"))
     repaired = migrate_params(held.withColumn("as_sent", F.col("event_params")))
-    judged = cut_lineage(repaired.withColumn("reject_reason", gate_reason(F.col("consent_state"))), "replay")
-    recovered = judged.where("reject_reason is null")
-    if not recovered.isEmpty():
-        good = snapshots.add_folder(recovered.select(*STORED_COLUMNS), base, "accepted")
-        rest = judged.where("reject_reason is not null").withColumn("event_params", F.col("as_sent"))
-        left = snapshots.add_folder(rest.select(*STORED_COLUMNS, "reject_reason"), base, "quarantine")
-        snapshots.publish(spark, base, number, {"accepted": [*tables["accepted"], good], "quarantine": [left]})
-    return judged.withColumn("recovered", F.col("reject_reason").isNull()).select(*REPLAY_COLUMNS)
+    judged = (repaired.withColumn("reject_reason", gate_reason(F.col("consent_state")))
+              .withColumn("recovered", F.col("reject_reason").isNull())
+              .withColumn("event_params", F.when(F.col("recovered"), F.col("event_params")).otherwise(F.col("as_sent"))))
+    added = snapshots.add_split_folders(judged.select(*STORED_COLUMNS, "recovered"), base,
+                                        {True: "accepted", False: "quarantine"}, "recovered")
+    good, left = (spark.read.parquet(f"{base}/{added[table]}") for table in ("accepted", "quarantine"))
+    if not good.isEmpty():
+        snapshots.publish(spark, base, number, {"accepted": [*tables["accepted"], added["accepted"]], "quarantine": [added["quarantine"]]})
+    return good.unionByName(left).withColumn("recovered", F.col("reject_reason").isNull()).select(*REPLAY_COLUMNS)

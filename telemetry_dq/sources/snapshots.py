@@ -54,6 +54,19 @@ def add_folder(df: DataFrame, base: str, table: str) -> str:
     return name
 
 
+def add_split_folders(df: DataFrame, base: str, tables: dict[bool, str], by: str) -> dict[str, str]:
+    """Write ``df`` once, its rows dealt out to two ``tables`` by the boolean column ``by`` (not stored).
+
+    Returns each table's new folder. As with ``add_folder``, it belongs to the table once a snapshot names it.
+    """
+    spark, name = df.sparkSession, f"split/part={uuid.uuid4().hex}"
+    df.write.partitionBy(by).parquet(f"{base}/{name}")
+    files, _ = _folder(spark, base)
+    folders = {table: f"{name}/{by}={str(value).lower()}" for value, table in tables.items()}
+    return {table: folder if files.exists(spark._jvm.org.apache.hadoop.fs.Path(f"{base}/{folder}"))
+            else add_folder(df.where("false").drop(by), base, table) for table, folder in folders.items()}
+
+
 def read_snapshot(spark: SparkSession, base: str, table: str) -> DataFrame:
     """The table as the latest snapshot has it."""
     _, tables = latest(spark, base)

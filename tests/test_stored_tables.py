@@ -8,16 +8,18 @@ from __future__ import annotations
 import datetime as dt
 import math
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from telemetry_dq.functions.params import packed_bag, unpacked_bag
 from telemetry_dq.operators import consent
 from telemetry_dq.operators.taxonomy import migrate_params
 from telemetry_dq.operators.trusted import trusted_events
 from telemetry_dq.plans import gated_events, jobs, validation
 from telemetry_dq.sources import event_log, snapshots
-from telemetry_dq.sources.tables import EVENT_COLUMNS, read_consent_records, read_events, read_table
+from telemetry_dq.sources.tables import EVENT_COLUMNS, EVENT_SCHEMA, read_consent_records, read_events, read_table
 from tests.helpers import BASE_US, event, events_df
 
 PAYMENT = [("user_id", "u"), ("amount", 5.0), ("currency", "EUR"), ("payment_method", "card")]
@@ -70,6 +72,42 @@ def test_a_replay_that_stops_half_way_changes_nothing(spark, scratch, monkeypatc
         snapshots.publish(spark, base, 1, {})
 
 
+def test_gate_and_replay_write_each_event_once(spark, scratch):
+    base, steps = f"{scratch}/gate", Path(spark.sparkContext.getCheckpointDir().removeprefix("file:")) / "_steps"
+    before = set(steps.glob("*"))
+
+    def written():
+        return spark.read.option("recursiveFileLookup", "true").parquet(base).count()
+
+    gated_events.store_gated_events(_gated(spark), base)
+    assert written() == 6
+    gated_events.replay_quarantine(spark, base)
+    assert written() == 6 + 5 and set(steps.glob("*")) == before
+
+
+@pytest.mark.parametrize("ids, held", [(["t1", "t2"], 0), ([""], 1)])
+def test_one_of_the_gate_tables_may_be_empty(spark, scratch, ids, held):
+    base = f"{scratch}/gate"
+    rows = [event("payment_completed", BASE_US, params=[*PAYMENT, ("transaction_id", i)]) for i in ids]
+    gated_events.store_gated_events(events_df(spark, rows).withColumn("consent_state", F.lit("granted")), base)
+    assert gated_events.replay_quarantine(spark, base).count() == held
+    assert gated_events.read_gated_events(spark, base).where("not accepted").count() == held
+    assert gated_events.read_gated_events(spark, base).count() == len(ids)
+
+
+def test_packed_parameters_come_back_unchanged(spark):
+    value = "named_struct('string_value', {}, 'int_value', {}, 'double_value', {})".format
+    values = [value("'x'", "1L", "double('NaN')"), value("cast(X'FF41' as string)", "9223372036854775807L", "-0.0D"),
+              value("''", "null", "1e300D"), value("null", "null", "null"), "null"]
+    bag = ", ".join(f"named_struct('key', 'k{n}', 'value', {v})" for n, v in enumerate(values))
+    kind = EVENT_SCHEMA["event_params"].dataType
+    rows = spark.range(4).select(F.expr(f"case id when 0 then array({bag}, null, named_struct('key', null, 'value', null)) "
+                                        f"when 1 then array() when 2 then array(null) end").cast(kind).alias("event_params"))
+    back = rows.withColumn("sent", F.col("event_params")).withColumn("event_params", packed_bag()).repartition(3).select("sent", unpacked_bag(kind).alias("back"))
+    assert back.schema["back"].dataType == kind
+    assert back.where("sent <=> back and hash(sent) = hash(back)").count() == 4
+
+
 def test_replay_of_the_whole_table_keeps_every_event(spark, sf001, scratch):
     base = f"{scratch}/gate"
     found = jobs.quarantine_replay(spark, sf001, base)
