@@ -59,12 +59,20 @@ def add_split_folders(df: DataFrame, base: str, tables: dict[bool, str], by: str
 
     Returns each table's new folder. As with ``add_folder``, it belongs to the table once a snapshot names it.
     """
-    spark, name = df.sparkSession, f"split/part={uuid.uuid4().hex}"
-    df.write.partitionBy(by).parquet(f"{base}/{name}")
+    spark, part, folders = df.sparkSession, f"part={uuid.uuid4().hex}", {}
+    df.write.partitionBy(by).parquet(f"{base}/_split/{part}")
     files, _ = _folder(spark, base)
-    folders = {table: f"{name}/{by}={str(value).lower()}" for value, table in tables.items()}
-    return {table: folder if files.exists(spark._jvm.org.apache.hadoop.fs.Path(f"{base}/{folder}"))
-            else add_folder(df.where("false").drop(by), base, table) for table, folder in folders.items()}
+    new = spark._jvm.org.apache.hadoop.fs.Path
+    for value, table in tables.items():
+        written, target = new(f"{base}/_split/{part}/{by}={str(value).lower()}"), new(f"{base}/{table}/{part}")
+        if files.exists(written):
+            files.mkdirs(target.getParent())
+            if not files.rename(written, target):
+                raise RuntimeError(f"{written} could not be moved to {target}")
+            folders[table] = f"{table}/{part}"
+        else:
+            folders[table] = add_folder(df.where("false").drop(by), base, table)
+    return folders
 
 
 def read_snapshot(spark: SparkSession, base: str, table: str) -> DataFrame:
