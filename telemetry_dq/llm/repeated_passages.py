@@ -10,6 +10,7 @@ one task sorts one bucket at a time. Names are hashes of the strings, so no text
 from __future__ import annotations
 
 import math
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetry_dq.llm.words import U, prefix_hash, span_hash
-from telemetry_dq.session import cut_lineage
+from telemetry_dq.session import cut_lineage, cut_lineage_by
 from telemetry_dq.sources.tables import read_table
 
 # Every difference modulo 133 is one between two of these positions.
@@ -27,6 +28,8 @@ COVER = (0, 1, 3, 12, 20, 34, 38, 81, 88, 94, 104, 109)
 BUCKET_BYTES = 16 << 20  # text whose names one bucket takes
 CHUNK_ROWS = 10          # 2**10 neighbouring rows are handled together
 
+SAMPLE_BITS = ~U(0xFFFF)  # of the names of samples, which only tell where to look: the upper 48 bits do
+
 _IN_COVER = np.isin(np.arange(PERIOD), COVER)
 
 
@@ -38,11 +41,16 @@ class Chunk:
         self.sizes = np.array([len(t) for t in texts], np.int64)
         self.offsets = np.concatenate([[0], np.cumsum(self.sizes)])
         self.data = np.frombuffer(b"".join(texts), np.uint8)
-        self.at = np.arange(len(self.data)) - np.repeat(self.offsets[:-1], self.sizes)
-        self.left = np.repeat(self.sizes, self.sizes) - self.at
+        place = np.int32 if len(self.data) < 1 << 31 else np.int64
+        self.at = np.arange(len(self.data), dtype=place) - np.repeat(self.offsets[:-1].astype(place), self.sizes)
+        self.left = np.repeat(self.sizes.astype(place), self.sizes) - self.at
+
+    @cached_property
+    def prefix(self) -> np.ndarray:
+        return prefix_hash(self.data)
 
     def names(self, positions: np.ndarray, length: int) -> np.ndarray:
-        return span_hash(prefix_hash(self.data), positions, positions + length)
+        return span_hash(self.prefix, positions, positions + length)
 
     def samples(self, length: int) -> np.ndarray:
         """Cover positions whose string lies within the text; texts too short to repeat have none."""
@@ -61,6 +69,16 @@ def _column(table: pa.Table, name: str) -> pa.Array:
     return pa.concat_arrays(table[name].chunks) if table[name].num_chunks else pa.array([], table.schema.field(name).type)
 
 
+def _packed(ranked: np.ndarray) -> bytes:
+    """Ascending names as their differences, all first bytes before all second ones and so on: about a quarter compresses away."""
+    return np.diff(ranked, prepend=U(0)).astype(">u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    steps = np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(">u8").ravel()
+    return np.cumsum(steps.astype(U), dtype=U)
+
+
 def _deal(chunk: int, names: np.ndarray, bits: int) -> pa.Table:
     """The names of a chunk, one row for each bucket: every name once, and a mark if the chunk has it more often.
 
@@ -71,7 +89,7 @@ def _deal(chunk: int, names: np.ndarray, bits: int) -> pa.Table:
     full = np.flatnonzero(np.diff(cuts))
     return pa.table({
         "bucket": pa.array(full, pa.int64()), "chunk": pa.array([chunk] * len(full), pa.int64()),
-        "names": pa.array([found[cuts[b]:cuts[b + 1]].tobytes() for b in full], pa.binary()),
+        "names": pa.array([_packed(found[cuts[b]:cuts[b + 1]]) for b in full], pa.binary()),
         "often": pa.array([np.packbits(times[cuts[b]:cuts[b + 1]] > 1).tobytes() for b in full], pa.binary())})
 
 
@@ -81,7 +99,7 @@ def _bucket_cuts(ranked: np.ndarray, bits: int) -> np.ndarray:
 
 def _sort_bucket(table: pa.Table) -> pa.Table:
     """For each chunk, a bit for each name it sent: whether that name occurs more than once."""
-    parts = [np.frombuffer(x.as_py(), U) for x in table["names"]]
+    parts = [_unpacked(x.as_py()) for x in table["names"]]
     often = [np.unpackbits(np.frombuffer(x.as_py(), np.uint8), count=len(p)) for x, p in zip(table["often"], parts)]
     every = np.concatenate(parts)
     order = np.argsort(every)
@@ -113,22 +131,23 @@ def remove_repeated_passages(docs: DataFrame, length: int = 200) -> DataFrame:
     runs, and ``kept``, the other bytes in order (a run may end within a character). Texts are judged as UTF-8 as
     they came, so every copy of a passage goes, overlapping copies within a text included; none reaches from one
     text into the next. A null text is empty. Repeated rows are copies of one another. ``length`` must exceed
-    ``PERIOD``. The rows are stored with their chunks first, since every pass must find the same texts in a chunk.
+    ``PERIOD``. The rows are stored by chunk first: every pass must find the same texts in a chunk, and
+    only names and answers move from then on.
     """
     short = length - PERIOD + 1
-    rows = cut_lineage(docs.select("doc_id", "text").withColumn("row", F.monotonically_increasing_id()).select(
-        F.shiftright("row", CHUNK_ROWS).alias("chunk"), "doc_id", "text"), "chunks")
+    rows = cut_lineage_by(docs.select("doc_id", "text").withColumn("row", F.monotonically_increasing_id()).select(
+        F.shiftright("row", CHUNK_ROWS).alias("chunk"), "doc_id", "text"), "chunks", "chunk")
     total = rows.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     bits = max(4, math.ceil(math.log2(total / BUCKET_BYTES + 1)))
     dealt, answered = "bucket long, chunk long, names binary, often binary", "bucket long, chunk long, again binary"
 
     def sample_names(texts: pa.Table) -> pa.Table:
         chunk = Chunk(_column(texts, "text"))
-        return _deal(texts["chunk"][0].as_py(), chunk.names(chunk.samples(length), short), bits)
+        return _deal(texts["chunk"][0].as_py(), chunk.names(chunk.samples(length), short) & SAMPLE_BITS, bits)
 
     def candidates(chunk: Chunk, answers: pa.Table) -> np.ndarray:
         samples = chunk.samples(length)
-        return chunk.near(samples[_repeated(chunk.names(samples, short), answers, bits)], length)
+        return chunk.near(samples[_repeated(chunk.names(samples, short) & SAMPLE_BITS, answers, bits)], length)
 
     def close_names(texts: pa.Table, answers: pa.Table) -> pa.Table:
         chunk = Chunk(_column(texts, "text"))
@@ -140,8 +159,8 @@ def remove_repeated_passages(docs: DataFrame, length: int = 200) -> DataFrame:
         at = candidates(chunk, answers.filter(of_samples))
         at = at[_repeated(chunk.names(at, length), answers.filter(pc.invert(of_samples)), bits)]
         edges = np.zeros(len(chunk.data) + 1, np.int32)
-        np.add.at(edges, at, 1)
-        np.add.at(edges, at + length, -1)
+        edges[at] += 1
+        edges[at + length] -= 1
         gone = np.zeros(len(chunk.data) + 2, np.int8)
         gone[1:-1] = np.cumsum(edges[:-1]) > 0
         runs = _runs(gone, chunk.offsets)
@@ -149,10 +168,10 @@ def remove_repeated_passages(docs: DataFrame, length: int = 200) -> DataFrame:
         kept = [chunk.data[lo:hi][stay[lo:hi]].tobytes() for lo, hi in zip(chunk.offsets[:-1], chunk.offsets[1:])]
         return pa.table({"doc_id": texts["doc_id"], "n_bytes": pa.array(chunk.sizes), "runs": runs, "kept": pa.array(kept, pa.binary())})
 
-    first = cut_lineage(rows.groupBy("chunk").applyInArrow(lambda texts: sample_names(texts), dealt)  # a file may be split within a chunk
+    first = cut_lineage(rows.groupBy("chunk").applyInArrow(lambda texts: sample_names(texts), dealt)
                         .groupBy("bucket").applyInArrow(lambda names: _sort_bucket(names), answered), "samples")
-    second = (rows.groupBy("chunk").cogroup(first.groupBy("chunk")).applyInArrow(lambda a, b: close_names(a, b), dealt)
-              .groupBy("bucket").applyInArrow(lambda names: _sort_bucket(names), answered))
+    second = cut_lineage(rows.groupBy("chunk").cogroup(first.groupBy("chunk")).applyInArrow(lambda a, b: close_names(a, b), dealt)
+                         .groupBy("bucket").applyInArrow(lambda names: _sort_bucket(names), answered), "near_samples")
     answers = first.withColumn("of_samples", F.lit(True)).unionAll(second.withColumn("of_samples", F.lit(False)))
     return rows.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
         lambda a, b: cut(a, b), "doc_id long, n_bytes long, runs array<int>, kept binary").select(

@@ -148,6 +148,18 @@ def test_repeated_passages_equal_brute_force(docs):
     assert Counter((r.doc_id, bytes(r.kept)) for r in found) == expected
 
 
+def test_repeated_passages_keep_no_shuffled_texts_on_disk(spark, docs):
+    def shuffled():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString("\n")
+        return {f for f in files.split("\n") if "shuffle_" in f and f.endswith(".data")}
+
+    before = shuffled()
+    out = repeated_passages.remove_repeated_passages(docs)
+    assert sum(map(os.path.getsize, shuffled() - before)) < 10_000  # a count of bytes, but neither texts nor names
+    assert out._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1  # that of the answers: texts stay where they are
+    assert not [t.name for t in spark.catalog.listTables() if t.name.startswith("chunks_")]
+
+
 @pytest.mark.parametrize("operator", [near_duplicates.without_near_duplicates, repeated_passages.remove_repeated_passages])
 def test_rows_keep_their_numbers_when_files_are_split_anew(spark, scratch, operator):
     rng = random.Random(8)
